@@ -50,3 +50,8 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return folder("sf0.1")
