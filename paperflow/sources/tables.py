@@ -60,5 +60,9 @@ def stream_files(spark: SparkSession, folder: str, schema, pattern: str = "*.par
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed table ``<name>.parquet`` of ``folder`` read as a file stream."""
-    return stream_files(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+    """Landed files ``<name>*.parquet`` of ``folder`` read as a file stream.
+
+    New files that a landing adds under that name pattern (``messages-0002.parquet``)
+    are picked up by the next micro-batch.
+    """
+    return stream_files(spark, folder, schema, f"{name}*.parquet", max_files_per_trigger)
