@@ -36,46 +36,38 @@ def parse(raw: Column) -> Column:
     return F.try_parse_json(raw)
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
+# Valid JSON text whose first non-blank character opens an object is one JSON object.
+OBJECT_START = r"^[ \t\n\r]*\{"
 
 
-def _member(variant: Column, name: str) -> Column:
-    return F.variant_get(variant, f"$.{name}", "variant")
+def is_object(variant: Column, raw: Column) -> Column:
+    """True when the text parsed and its top-level value is an object."""
+    return variant.isNotNull() & F.coalesce(raw.rlike(OBJECT_START), F.lit(False))
 
 
-def _type_key(dtype) -> str:
-    return dtype.simpleString()
+def member_kinds(variant: Column) -> list[Column]:
+    """The JSON type name of every record member (null when the member is missing)."""
+    return [F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant")).alias(f"_k_{name}")
+            for name, _ in PAPER_FIELDS]
 
 
-def member_ok(variant: Column, name: str, dtype) -> Column:
-    """True when the member is missing, JSON null, or of the accepted JSON type."""
-    member = _member(variant, name)
-    kind = F.schema_of_variant(member)
-    accepted = _ACCEPTED[_type_key(dtype)]
-    ok = kind.isNull() | (kind == "VOID") | kind.isin(accepted)
-    if _type_key(dtype) == "int":
+def _kind_ok(name: str, dtype, variant: Column) -> Column:
+    kind = F.col(f"_k_{name}")
+    simple = dtype.simpleString()
+    if simple == "int":
         as_long = F.try_variant_get(variant, f"$.{name}", "bigint")
-        ok = kind.isNull() | (kind == "VOID") | ((kind == "BIGINT") & as_long.between(INT_MIN, INT_MAX))
-    return ok
+        return kind.isNull() | (kind == "VOID") | ((kind == "BIGINT") & as_long.between(INT_MIN, INT_MAX))
+    return kind.isNull() | (kind == "VOID") | kind.isin(_ACCEPTED[simple])
 
 
-def member_value(variant: Column, name: str, dtype) -> Column:
-    """The member as its Spark type when it has the accepted JSON type, else null."""
-    return F.when(member_ok(variant, name, dtype),
-                  F.try_variant_get(variant, f"$.{name}", _type_key(dtype)))
+def typed_members(variant: Column) -> tuple[list[Column], Column]:
+    """Decoded record fields and a 'some member is mistyped' flag.
 
-
-def record_fields(variant: Column) -> list[Column]:
-    """The 14 record fields decoded from an object VARIANT, each null when mistyped."""
-    obj = is_object(variant)
-    return [F.when(obj, member_value(variant, name, dtype)).alias(name) for name, dtype in PAPER_FIELDS]
-
-
-def bad_field(variant: Column) -> Column:
-    """True when some record member is present, not null, and of the wrong JSON type."""
-    checks = [~member_ok(variant, name, dtype) for name, dtype in PAPER_FIELDS]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
+    Needs the ``_k_<name>`` columns of :func:`member_kinds` next to ``variant``.
+    """
+    values, bad = [], F.lit(False)
+    for name, dtype in PAPER_FIELDS:
+        ok = _kind_ok(name, dtype, variant)
+        values.append(F.when(ok, F.try_variant_get(variant, f"$.{name}", dtype.simpleString())).alias(name))
+        bad = bad | ~ok
+    return values, bad

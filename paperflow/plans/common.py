@@ -32,7 +32,7 @@ def enriched_entries(spark: SparkSession, folder: str, extra: list[str] | None =
     """Every entries row enriched into its paper record, plus ``extra`` entry columns."""
     extra = list(extra or [])
     cols = list(dict.fromkeys(ENTRY_FIELDS + extra))
-    return enrich(load_entries(spark, folder, cols), load_taxonomy(spark, folder),
+    return enrich(tables.spread(load_entries(spark, folder, cols)), load_taxonomy(spark, folder),
                   load_stop_words(spark, folder), extra)
 
 

@@ -77,7 +77,8 @@ def message_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level JSON members the record schema does not know, per topic."""
     m = msg.distinct_messages(tables.messages(spark, folder, ["value", "topic", "partition", "offset"]))
     raw = msg.raw_text("value")
-    objects = m.select("topic", "partition", "offset", raw.alias("raw")).where(codec.is_object(codec.parse(F.col("raw"))))
+    objects = (m.select("topic", "partition", "offset", raw.alias("raw"))
+               .where(codec.is_object(codec.parse(F.col("raw")), F.col("raw"))))
     members = (objects.select("topic", "partition", "offset",
                               F.explode(F.array_distinct(F.json_object_keys("raw"))).alias("field"))
                .where(~F.col("field").isin(PAPER_COLUMNS)))
@@ -121,7 +122,9 @@ def applied_backfill(spark: SparkSession, folder: str, cutoff: dt.datetime | Non
     d = msg.accepted(decoded_messages(spark, folder, msg.BACKFILL_TOPIC))
     if cutoff is None:
         return d
-    stops = (d.where(F.col("timestamp") >= F.lit(cutoff))
+    # Stop offsets come from the raw messages: one row per partition, nothing decoded.
+    stops = (tables.messages(spark, folder, ["topic", "partition", "offset", "timestamp"])
+             .where((F.col("topic") == msg.BACKFILL_TOPIC) & (F.col("timestamp") >= F.lit(cutoff)))
              .groupBy("topic", "partition").agg(F.min("offset").alias("_stop")))
     return (d.join(stops, ["topic", "partition"], "left")
             .where(F.col("_stop").isNull() | (F.col("offset") < F.col("_stop")))
@@ -313,7 +316,7 @@ def _store_sql(cutoff: str | None) -> str:
     stops = ""
     if cutoff:
         stops = f""",
-stops AS (SELECT topic, partition, min("offset") AS stop FROM applied
+stops AS (SELECT topic, partition, min("offset") AS stop FROM decoded
           WHERE timestamp >= TIMESTAMPTZ '{cutoff}' GROUP BY ALL),
 consumed AS (SELECT a.* FROM applied a LEFT JOIN stops s USING (topic, partition)
              WHERE s.stop IS NULL OR a."offset" < s.stop)"""

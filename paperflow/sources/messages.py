@@ -35,19 +35,20 @@ def raw_text(value: Column | str = "value") -> Column:
 def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Messages with the 14 decoded record fields, ``corrupt`` and ``reason`` added.
 
-    ``keep`` lists message columns to carry (default: identity and timestamp).
+    ``keep`` lists message columns to carry (default: identity and timestamp).  The
+    text is parsed once; each member's JSON type is read once and drives both its
+    value and the mistyped-member flag.
     """
     keep = keep if keep is not None else IDENTITY + ["timestamp"]
     raw = raw_text("value")
     parsed = messages.select(*keep, raw.alias("raw"), codec.parse(raw).alias("_v"))
     v = F.col("_v")
-    obj = codec.is_object(v)
-    staged = parsed.select(
-        *keep, "raw",
-        *codec.record_fields(v),
-        obj.alias("_obj"),
-        F.when(obj, codec.bad_field(v)).alias("_bad"),
-    )
+    obj = codec.is_object(v, F.col("raw"))
+    kinds = parsed.select(*keep, "raw", "_v", obj.alias("_obj"), *codec.member_kinds(v))
+    values, bad = codec.typed_members(v)
+    staged = kinds.select(*keep, "raw", "_obj",
+                          *[F.when(F.col("_obj"), c).alias(n) for c, n in zip(values, PAPER_COLUMNS)],
+                          (F.col("_obj") & bad).alias("_bad"))
     key = F.col("key")
     reason = (F.when(F.col("raw").isNull(), F.lit(NULL_VALUE))
               .when(~F.col("_obj"), F.lit(BAD_JSON))

@@ -66,3 +66,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema,
     are picked up by the next micro-batch.
     """
     return stream_files(spark, folder, schema, f"{name}*.parquet", max_files_per_trigger)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy per-row work.
+
+    A scan already split into at least as many partitions as the cluster has cores is
+    returned unchanged, so large inputs take no extra shuffle.  A scan of a few large
+    row groups (one task doing all the parsing) is round-robin repartitioned first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
