@@ -82,7 +82,8 @@ def live_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def processing_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live messages per 10-second window of processing time and label, complete output."""
-    rows = jobs.watermarked(jobs.message_stream(spark, folder), jobs.COUNT_DELAY)
+    rows = jobs.watermarked(jobs.message_stream(spark, folder), jobs.COUNT_DELAY) \
+        .dropDuplicatesWithinWatermark(msg.IDENTITY)
     stamped = rows.withColumn("processed_at", F.current_timestamp())
     counts = windows.window_counts(stamped, time_col="processed_at")
     base = run_folder(spark, "processing_time_counts")

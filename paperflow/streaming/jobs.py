@@ -8,7 +8,8 @@ retried or replayed batch leaves the same files.
 Windowed metrics run in append mode behind a watermark on the message timestamp:
 each window is emitted once, with its final value, when the watermark passes its
 end; state for older windows is dropped.  Landed copies of a message are removed
-by a watermarked de-duplication on (topic, partition, offset, timestamp).
+by a de-duplication on (topic, partition, offset, window), which shares the
+aggregation's lateness rule and forgets a window's identities when it closes.
 """
 
 from __future__ import annotations
@@ -41,16 +42,33 @@ def message_stream(spark: SparkSession, folder: str, topic: str | None = msg.LIV
 
 
 def watermarked(rows: DataFrame, delay: str) -> DataFrame:
-    """Rows behind a watermark on ``timestamp``, one per message identity."""
-    return (rows.withWatermark("timestamp", delay)
-            .dropDuplicates(msg.IDENTITY + ["timestamp"]))
+    """Rows behind a watermark on ``timestamp``."""
+    return rows.withWatermark("timestamp", delay)
+
+
+def windowed(rows: DataFrame, size: str = windows.WINDOW, slide: str | None = None) -> DataFrame:
+    """Rows with their ``window`` (one row per window for sliding windows), one per
+    message identity and window.
+
+    De-duplicating on the window keeps the aggregation's lateness rule: a landed copy
+    is dropped while its window is open, and state for a window goes when it closes.
+    """
+    win = F.window("timestamp", size, slide) if slide else F.window("timestamp", size)
+    return rows.withColumn("window", win).dropDuplicates(msg.IDENTITY + ["window"])
+
+
+def _per_window(rows: DataFrame, *aggs) -> DataFrame:
+    return (rows.groupBy("window", F.col(LABEL)).agg(*aggs)
+            .withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end"))
+            .drop("window"))
 
 
 # --- metric definitions ----------------------------------------------------------------
 
 def count_metric(rows: DataFrame, delay: str = COUNT_DELAY) -> DataFrame:
     """Messages per 10-second window and label, emitted once the window closes."""
-    return windows.window_counts(watermarked(rows, delay))
+    counted = _per_window(windowed(watermarked(rows, delay)), F.count(F.lit(1)).alias("count"))
+    return counted.select("window_start", "window_end", LABEL, "count")
 
 
 def average_metric(rows: DataFrame, delay: str = AVERAGE_DELAY) -> DataFrame:
@@ -59,13 +77,16 @@ def average_metric(rows: DataFrame, delay: str = AVERAGE_DELAY) -> DataFrame:
     Rows without a positive page count are removed before the watermark, so they
     never move it.
     """
-    return windows.window_avg_pages(watermarked(windows.positive_pages(rows), delay))
+    averaged = _per_window(windowed(watermarked(windows.positive_pages(rows), delay)),
+                           F.avg("page_num").alias("avg_pages"))
+    return averaged.select("window_start", "window_end", LABEL, "avg_pages")
 
 
 def sliding_count_metric(rows: DataFrame, delay: str = COUNT_DELAY,
                          size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
     """Messages per sliding window and label."""
-    return windows.window_counts(watermarked(rows, delay), size=size, slide=slide)
+    counted = _per_window(windowed(watermarked(rows, delay), size, slide), F.count(F.lit(1)).alias("count"))
+    return counted.select("window_start", "window_end", LABEL, "count")
 
 
 def distinct_papers_metric(rows: DataFrame, delay: str = COUNT_DELAY) -> DataFrame:
@@ -74,8 +95,8 @@ def distinct_papers_metric(rows: DataFrame, delay: str = COUNT_DELAY) -> DataFra
     Two chained aggregations: per (window, label, key) and then per (window, label).
     Both keep only open windows in state, and each emits a window once.
     """
-    per_key = (watermarked(rows, delay)
-               .groupBy(F.window("timestamp", windows.WINDOW).alias("window"), F.col(LABEL), F.col("key"))
+    per_key = (windowed(watermarked(rows, delay))
+               .groupBy("window", F.col(LABEL), F.col("key"))
                .agg(F.count(F.lit(1)).alias("n")))
     per_window = (per_key.groupBy(F.window(F.window_time("window"), windows.WINDOW).alias("w2"), F.col(LABEL))
                   .agg(F.count("key").alias("papers"), F.sum("n").alias("messages")))
@@ -89,11 +110,9 @@ def approx_distinct_papers_metric(rows: DataFrame, delay: str = COUNT_DELAY, lg_
     Small groups are counted exactly (the sketch keeps a list of hashes until it
     fills); large ones carry a relative standard error of about 1.04 / 2^(lg_k / 2).
     """
-    agg = (watermarked(rows, delay)
-           .groupBy(F.window("timestamp", windows.WINDOW).alias("window"), F.col(LABEL))
-           .agg(F.hll_sketch_agg("key", lg_k).alias("sketch")))
-    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      LABEL, F.hll_sketch_estimate("sketch").cast("double").alias("papers_estimate"))
+    agg = _per_window(windowed(watermarked(rows, delay)), F.hll_sketch_agg("key", lg_k).alias("sketch"))
+    return agg.select("window_start", "window_end", LABEL,
+                      F.hll_sketch_estimate("sketch").cast("double").alias("papers_estimate"))
 
 
 # --- running ---------------------------------------------------------------------------
@@ -133,11 +152,6 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise err
 
 
-def read_files(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """A file sink's committed output (its metadata log decides which files count)."""
-    return spark.read.parquet(path)
-
-
 def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options) -> None:
     """Overwrite the folder of one micro-batch, so replaying the batch is harmless."""
     w = batch.write.mode("overwrite").format(fmt)
