@@ -56,14 +56,15 @@ def approx_distinct_papers_per_window(spark: SparkSession, folder: str) -> DataF
                          "approx_distinct_papers_per_window")
 
 
-def run_live_metrics(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def run_live_metrics(spark: SparkSession, folder: str, out: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Live metrics job: two independent watermarked aggregations over one source definition.
 
     Counts go to ``out/counts`` and averages to ``out/averages``, each with its own
     checkpoint; a failure of either stops the job.  Returns both tables read as one.
     """
-    counts = jobs.count_metric(jobs.message_stream(spark, folder))
-    averages = jobs.average_metric(jobs.message_stream(spark, folder))
+    counts = jobs.count_metric(jobs.message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
+    averages = jobs.average_metric(jobs.message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
     q1 = jobs.start_to_files(counts, f"{out}/counts", f"{out}/checkpoints/counts", name=None)
     q2 = jobs.start_to_files(averages, f"{out}/averages", f"{out}/checkpoints/averages", name=None)
     jobs.await_all([q1, q2])
@@ -80,6 +81,30 @@ def live_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return run_live_metrics(spark, folder, run_folder(spark, "live_window_metrics"))
 
 
+def late_row_report(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """How the two watermarks treat late live messages when the topic arrives in many
+    micro-batches.
+
+    Runs the live metrics job over the landed topic files of ``landing``, one file per
+    micro-batch in landing order, and sets what it emitted beside the batch value of
+    every window and label over the same messages.  ``late_dropped`` is the number of
+    messages a count window lost to the 5-second watermark; a window still open when
+    the input ends has ``emitted`` false.
+    """
+    streamed = run_live_metrics(spark, landing, out, max_files_per_trigger=1)
+    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{landing}/messages*.parquet")
+    live = msg.accepted(msg.decode(msg.distinct_messages(landed.where(F.col("topic") == msg.LIVE_TOPIC))))
+    truth = windows.union_metrics(windows.window_counts(live), windows.window_avg_pages(live))
+    value = F.coalesce(F.col("count").cast("double"), F.col("avg_pages"))
+    keys = ["window_start", "window_end", LABEL, "metric"]
+    t = truth.select(*keys, value.alias("batch_value"), F.col("count").alias("_batch_n"))
+    s = streamed.select(*keys, value.alias("stream_value"), F.col("count").alias("_stream_n"))
+    joined = t.join(s, keys, "left")
+    dropped = F.when(F.col("metric") == "count", F.col("_batch_n") - F.coalesce("_stream_n", F.lit(0)))
+    return joined.select(*keys, "batch_value", "stream_value", F.col("stream_value").isNotNull().alias("emitted"),
+                         F.when(F.col("stream_value").isNotNull(), dropped).cast("bigint").alias("late_dropped"))
+
+
 def processing_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Live messages per 10-second window of processing time and label, complete output."""
     rows = jobs.watermarked(jobs.message_stream(spark, folder), jobs.COUNT_DELAY) \

@@ -197,3 +197,53 @@ STREAM_CASES = [
 @pytest.mark.parametrize("query,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_matches_reference_on_dirty_tables(spark, odd, query, sql):
     assert_same(query(spark, odd), duck(odd), sql)
+
+
+def _land_batches(spark, batches):
+    """Made-up live messages, one landed file per micro-batch, in the given order.
+
+    Each row is (epoch second, label, page_num); the records are invented for the test.
+    """
+    import json
+    import os
+    import time as _time
+    from paperflow.schemas import MESSAGE_SCHEMA
+    landing = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    offset = 0
+    now = _time.time()
+    for b, rows in enumerate(batches):
+        data = []
+        for sec, label, pages in rows:
+            record = {"key": f"p{offset}", "human_readable_main_category": label, "page_num": pages}
+            ts = dt.datetime.fromtimestamp(sec, dt.timezone.utc)
+            data.append((f"p{offset}".encode(), json.dumps(record).encode(), "paper-live", 0, offset, ts, 0))
+            offset += 1
+        staged = f"{landing}_b{b}"
+        spark.createDataFrame(data, MESSAGE_SCHEMA).coalesce(1).write.parquet(staged)
+        import glob
+        import shutil
+        target = f"{landing}/messages-{b:04d}.parquet"
+        shutil.copy(glob.glob(f"{staged}/*.parquet")[0], target)
+        os.utime(target, (now + b, now + b))
+    return landing
+
+
+def test_watermarks_drop_late_rows_per_metric(spark):
+    # Seconds since the epoch, label, pages; batch 3 carries a row for the closed window 0.
+    batches = [
+        [(1, "CS", 10), (4, "CS", 20), (9, "M", -1)],
+        [(10, "CS", 30), (16, "M", 8)],
+        [(17, "M", 0)],
+        [(2, "CS", 60)],
+        [(40, "CS", 5)],
+        [(90, "M", -1)],
+    ]
+    landing = _land_batches(spark, batches)
+    out = tempfile.mkdtemp(prefix="late-out-", dir="/tmp")
+    got = q.run_live_metrics(spark, landing, out, max_files_per_trigger=1).collect()
+    t = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc).replace(tzinfo=None)
+    counts = {(r.window_start, r[LABEL]): r["count"] for r in got if r.metric == "count"}
+    avgs = {(r.window_start, r[LABEL]): r.avg_pages for r in got if r.metric == "avg_pages"}
+    # The late row at second 2 misses the closed count window but joins the open average one.
+    assert counts == {(t(0), "CS"): 2, (t(0), "M"): 1, (t(10), "CS"): 1, (t(10), "M"): 2, (t(40), "CS"): 1}
+    assert avgs == {(t(0), "CS"): 30.0, (t(10), "CS"): 30.0, (t(10), "M"): 8.0}
