@@ -16,7 +16,9 @@ from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.operators.topk import top_k
 from paperflow.plans.common import (ENRICHED_ENTRIES_CTE, SQL_SPACE, enriched_entries, load_entries,
                                     load_taxonomy, sql_tokens)
+from paperflow.operators.upsert import upsert_snapshot
 from paperflow.schemas import PAPER_COLUMNS
+from paperflow.session import run_folder
 
 LABEL = "human_readable_main_category"
 
@@ -163,7 +165,7 @@ def entry_problems(entries: DataFrame) -> F.Column:
     return F.array_compact(flagged)
 
 
-def entry_validation(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry row with missing or malformed fields, and the problems found."""
     e = load_entries(spark, folder, ["id", "title", "summary", "published", "authors", "tags", "fetched_at"])
     return (e.select("id", "fetched_at", entry_problems(e).alias("problems"))
@@ -307,8 +309,35 @@ def latest_fetch_per_key(papers: DataFrame) -> DataFrame:
 
 
 def entries_to_paper_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The paper table built from the entries: one row per key, latest fetch winning."""
-    return latest_fetch_per_key(enriched_entries(spark, folder, ["fetched_at"]))
+    """The paper table built from the entries: one row per key, latest fetch winning.
+
+    Runs the upsert job into a fresh table below the checkpoint folder and returns
+    the table it wrote.
+    """
+    return run_entries_to_paper_store(spark, folder, run_folder(spark, "entries_to_paper_store"))
+
+
+def run_entries_to_paper_store(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Upsert the enriched entries into the paper table at ``table``, keyed by ``_id``.
+
+    The table keeps each row's fetch time, so a later load only replaces a paper with a
+    newer fetch; loading the same entries again leaves the rows unchanged.
+    """
+    papers = enriched_entries(spark, folder, ["fetched_at"])
+    record = PAPER_COLUMNS[1:]
+    updates = papers.select(F.col("key").alias("_id"), "fetched_at", *record)
+    return upsert_snapshot(spark, updates, table).select("_id", *record)
+
+
+def run_entry_validation(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """Write every entry row with problems to the quarantine table; entries stay as landed."""
+    invalid_entries(spark, folder).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def entry_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry rows with problems, written to a quarantine table and read back from it."""
+    return run_entry_validation(spark, folder, run_folder(spark, "entry_validation") + "/quarantine")
 
 
 # --- DuckDB reference queries ----------------------------------------------------------

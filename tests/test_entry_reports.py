@@ -38,3 +38,24 @@ CASES = [
 def test_matches_reference(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_same(query(spark, folder), duck(folder), sql)
+
+
+def test_paper_table_upsert_is_idempotent_and_keeps_newer_fetches(spark, sf001):
+    import tempfile
+    from pyspark.sql import functions as F
+    from paperflow.schemas import STORE_COLUMNS
+    from tests.oracle import spark_rows
+    table = tempfile.mkdtemp(prefix="paper-table-", dir="/tmp")
+    first = q.run_entries_to_paper_store(spark, sf001, table)
+    want = spark_rows(first, STORE_COLUMNS)
+    again = q.run_entries_to_paper_store(spark, sf001, table)
+    assert spark_rows(again, STORE_COLUMNS) == want
+    assert_same(again, duck(sf001), q.ENTRIES_TO_PAPER_STORE_SQL)
+    assert again.count() == again.select("_id").distinct().count()
+
+
+def test_validation_quarantine(spark, odd):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp") + "/q"
+    written = q.run_entry_validation(spark, odd, path)
+    assert_same(written, duck(odd), q.ENTRY_VALIDATION_SQL)
