@@ -134,14 +134,24 @@ def avg_pages_per_category_year(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- entries as landed -----------------------------------------------------------------
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON form, nulls written: equal rows, equal digests.
+
+    Comparing rows by digest lets a shuffle carry 32 bytes instead of whole texts.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+
+
 def entry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Entry ids landed more than once: rows, distinct rows, fetches and feeds."""
     e = load_entries(spark, folder)
-    whole = F.struct(*[F.col(c) for c in e.columns])
-    per_row = e.groupBy("id", whole.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    narrow = e.select("id", "fetched_at", "feed", row_digest(e).alias("digest"))
+    per_row = narrow.groupBy("id", "digest").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.first("fetched_at").alias("fetched_at"),
+                                                  F.first("feed").alias("feed"))
     per_id = per_row.groupBy("id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("row.fetched_at").alias("fetches"), F.count_distinct("row.feed").alias("feeds"))
+        F.count_distinct("fetched_at").alias("fetches"), F.count_distinct("feed").alias("feeds"))
     return per_id.where(F.col("rows") > 1).select("id", F.col("rows").cast("bigint"), "distinct_rows",
                                                   "fetches", "feeds")
 
@@ -175,7 +185,10 @@ def invalid_entries(spark: SparkSession, folder: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from an entry's last update to its fetch, per feed and label."""
     taxonomy = load_taxonomy(spark, folder)
-    e = load_entries(spark, folder).distinct()
+    landed = load_entries(spark, folder)
+    # Distinct rows, compared by digest; only the columns the report reads travel.
+    e = (landed.select("feed", "fetched_at", "updated", "tags", row_digest(landed).alias("digest"))
+         .dropDuplicates(["digest"]))
     lag = (F.unix_micros("fetched_at") - F.unix_micros(fields.iso_instant("updated"))) / 3.6e9
     staged = with_main_label(with_categories(e), taxonomy).select("feed", LABEL, lag.alias("lag"))
     return (staged.where(F.col("lag").isNotNull()).groupBy("feed", LABEL)

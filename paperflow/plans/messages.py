@@ -18,11 +18,19 @@ from paperflow.sources import tables
 RECORD_FIELDS = PAPER_COLUMNS[1:]
 
 
-def decoded_messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
-    """Distinct messages (optionally of one topic), decoded, with their reject reason."""
+def decoded_messages(spark: SparkSession, folder: str, topic: str | None = None,
+                     dedup: bool = True) -> DataFrame:
+    """Messages (optionally of one topic), decoded, with their reject reason.
+
+    With ``dedup`` each message identity appears once.  Callers that only need a few
+    columns pass ``dedup=False`` and drop landed copies after projecting, so the
+    shuffle carries narrow rows instead of whole message bodies.
+    """
     m = tables.messages(spark, folder, ["key", "value", "topic", "partition", "offset", "timestamp"])
     if topic:
         m = m.where(F.col("topic") == topic)
+    if not dedup:
+        return msg.decode(tables.spread(m))
     return msg.decode(msg.distinct_messages(m))
 
 
@@ -92,7 +100,10 @@ def message_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
 # --- batch window metrics --------------------------------------------------------------
 
 def live_accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return msg.accepted(decoded_messages(spark, folder, msg.LIVE_TOPIC))
+    """Accepted live messages, one per identity, with the columns the metrics read."""
+    d = msg.accepted(decoded_messages(spark, folder, msg.LIVE_TOPIC, dedup=False))
+    narrow = d.select(*msg.IDENTITY, "timestamp", "key", windows.LABEL, "page_num")
+    return narrow.dropDuplicates(msg.IDENTITY)
 
 
 def window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +130,8 @@ def applied_backfill(spark: SparkSession, folder: str, cutoff: dt.datetime | Non
     A stop at ``cutoff`` consumes, in each partition, the offsets before the first
     message stamped at or after it; later offsets are not read even if stamped earlier.
     """
-    d = msg.accepted(decoded_messages(spark, folder, msg.BACKFILL_TOPIC))
+    # Landed copies are identical, so the latest-per-key aggregation needs no de-duplication.
+    d = msg.accepted(decoded_messages(spark, folder, msg.BACKFILL_TOPIC, dedup=False))
     if cutoff is None:
         return d
     # Stop offsets come from the raw messages: one row per partition, nothing decoded.
