@@ -30,13 +30,13 @@ def inline_map(table: DataFrame, key: str, value: str, limit: int = MAX_INLINE_R
 
 def inline_array(table: DataFrame, column: str, limit: int = MAX_INLINE_ROWS) -> Column | None:
     """The distinct values of ``column`` as an array literal, or None above ``limit`` rows."""
-    rows = (table.select(column).where(F.col(column).isNotNull()).distinct()
-            .limit(limit + 1).collect())
+    rows = table.select(column).where(F.col(column).isNotNull()).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    if not rows:
+    values = sorted({r[0] for r in rows})
+    if not values:
         return F.array().cast("array<string>")
-    return F.array(*[F.lit(r[0]) for r in rows])
+    return F.array(*[F.lit(v) for v in values])
 
 
 def lookup(mapping: Column, code: Column) -> Column:
