@@ -284,6 +284,15 @@ def read_store(spark: SparkSession, snapshot: DataFrame, changes: str) -> DataFr
     return upsert.merge_into_store(snapshot, latest).select(*STORE_COLUMNS)
 
 
+def compact_store(spark: SparkSession, snapshot: DataFrame, changes: str, root: str) -> DataFrame:
+    """Fold the change log into a new version of the snapshot table at ``root``.
+
+    Reads then no longer merge the whole log; the log itself is left in place for the
+    job that owns it to retire.
+    """
+    return upsert.write_version(spark, read_store(spark, snapshot, changes), root)
+
+
 def topic_to_paper_store(spark: SparkSession, folder: str) -> DataFrame:
     """The paper store after consuming the whole backfill topic through the checkpointed job."""
     return run_store_load(spark, folder, run_folder(spark, "topic_to_paper_store"))

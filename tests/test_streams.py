@@ -247,3 +247,11 @@ def test_watermarks_drop_late_rows_per_metric(spark):
     # The late row at second 2 misses the closed count window but joins the open average one.
     assert counts == {(t(0), "CS"): 2, (t(0), "M"): 1, (t(10), "CS"): 1, (t(10), "M"): 2, (t(40), "CS"): 1}
     assert avgs == {(t(0), "CS"): 30.0, (t(10), "CS"): 30.0, (t(10), "M"): 8.0}
+
+
+def test_compaction_keeps_the_store(spark, sf001):
+    out = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    store = q.run_store_load(spark, sf001, f"{out}/load")
+    compacted = q.compact_store(spark, tables.paper_store(spark, sf001, STORE_COLUMNS), f"{out}/load/changes",
+                                f"{out}/snapshot")
+    assert rows(compacted, STORE_COLUMNS) == rows(store, STORE_COLUMNS)
