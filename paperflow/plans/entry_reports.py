@@ -137,9 +137,11 @@ def avg_pages_per_category_year(spark: SparkSession, folder: str) -> DataFrame:
 def row_digest(df: DataFrame) -> F.Column:
     """SHA-256 of a row's JSON form, nulls written: equal rows, equal digests.
 
-    Comparing rows by digest lets a shuffle carry 32 bytes instead of whole texts.
+    Timestamps are written to the microsecond.  Comparing rows by digest lets a
+    shuffle carry 32 bytes instead of whole texts.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options), 256)
 
 
 def entry_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,3 +59,10 @@ def test_validation_quarantine(spark, odd):
     path = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp") + "/q"
     written = q.run_entry_validation(spark, odd, path)
     assert_same(written, duck(odd), q.ENTRY_VALIDATION_SQL)
+
+
+def test_row_digest_tells_microseconds_apart(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(1, dt.datetime(2024, 3, 4, 1, 2, 3, 1000)), (1, dt.datetime(2024, 3, 4, 1, 2, 3, 1001)),
+                                (1, dt.datetime(2024, 3, 4, 1, 2, 3, 1001))], "a int, t timestamp")
+    assert df.select(q.row_digest(df).alias("d")).distinct().count() == 2
