@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperflow.session import ensure_reliable_checkpoints
+
 
 def canonical(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Undirected edges as distinct (a, b) with a > b; self-loops dropped."""
@@ -43,6 +45,7 @@ def small_star(e: DataFrame) -> DataFrame:
 
 def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node reachable."""
+    ensure_reliable_checkpoints(edges.sparkSession)
     e = canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = small_star(large_star(e)).checkpoint()

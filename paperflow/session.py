@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/paperflow/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_reliable_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint()`` write below the session's checkpoint folder.
+
+    Sessions that set ``spark.checkpoint.dir`` after their context started have no
+    context checkpoint folder yet; it is taken from the session setting.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/paperflow/rdd-checkpoints")
