@@ -46,13 +46,33 @@ def near_duplicates(members: DataFrame, item: str = "item", token: str = "token"
 
     ``members`` holds one (item, token) row per distinct member of each set; sets with
     fewer than ``min_size`` members are left out.
+
+    Items with identical sets are grouped first (by a digest of the sorted set): their
+    pairs have similarity 1 and need no hashing, and only one representative per
+    group enters the banding, so a large group of copies is not paired again in
+    every band.  Representative pairs are expanded back to all member pairs.
     """
-    sizes = members.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
-    kept = members.join(sizes.where(F.col("_n") >= min_size).select(item), item, "left_semi")
-    sigs = minhash_signatures(kept, item, token, bands * rows)
+    sets = (members.groupBy(item).agg(F.array_sort(F.collect_set(token)).alias("s"))
+            .where(F.size("s") >= min_size)
+            .withColumn("digest", F.sha2(F.concat_ws("\u0001", "s"), 256)))
+    groups = sets.select(item, "digest")
+    reps = sets.groupBy("digest").agg(F.min(item).alias("rep"), F.first("s").alias("s"))
+
+    rep_members = members.join(reps.select(F.col("rep").alias(item)), item, "left_semi")
+    sigs = minhash_signatures(rep_members, item, token, bands * rows)
     pairs = candidate_pairs(sigs, item, bands, rows)
-    sets = kept.groupBy(item).agg(F.collect_set(token).alias("s"))
-    scored = (pairs.join(sets.select(F.col(item).alias("a"), F.col("s").alias("sa")), "a")
-              .join(sets.select(F.col(item).alias("b"), F.col("s").alias("sb")), "b")
-              .select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
+    rep_sets = reps.select(F.col("rep"), "s", "digest")
+    scored = (pairs.join(rep_sets.select(F.col("rep").alias("a"), F.col("s").alias("sa"), F.col("digest").alias("da")), "a")
+              .join(rep_sets.select(F.col("rep").alias("b"), F.col("s").alias("sb"), F.col("digest").alias("db")), "b")
+              .select("da", "db", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
+              .where(F.col("similarity") >= threshold))
+
+    # Expand representative pairs to the members of both groups.
+    ga = groups.select(F.col(item).alias("x"), F.col("digest").alias("da"))
+    gb = groups.select(F.col(item).alias("y"), F.col("digest").alias("db"))
+    across = scored.join(ga, "da").join(gb, "db").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")
+    # Pairs inside a group of identical sets.
+    within = (ga.join(gb, F.col("da") == F.col("db")).where(F.col("x") < F.col("y"))
+              .select(F.col("x").alias("a"), F.col("y").alias("b"), F.lit(1.0).alias("similarity")))
+    return across.unionByName(within)
