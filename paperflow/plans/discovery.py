@@ -69,7 +69,7 @@ def train_classifier(labelled: DataFrame) -> PipelineModel:
     """Multinomial naive Bayes over hashed TF-IDF of title and abstract words."""
     stages = [
         StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
