@@ -75,7 +75,10 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged, so large inputs take no extra shuffle.  A scan of a few large
     row groups (one task doing all the parsing) is round-robin repartitioned first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
