@@ -40,11 +40,14 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     value and the mistyped-member flag.
     """
     keep = keep if keep is not None else IDENTITY + ["timestamp"]
-    raw = raw_text("value")
-    parsed = messages.select(*keep, raw.alias("raw"), codec.parse(raw).alias("_v"))
+    texts = messages.select(*keep, raw_text("value").alias("raw"))
+    # The parse and the member types come out of one-row generators.  Filters on the
+    # decoded fields (such as accepted()) cannot be pushed below a generator's output,
+    # so the optimizer never copies the parse into them: it runs once per message.
+    parsed = texts.select(*keep, "raw", F.inline(F.array(F.struct(codec.parse(F.col("raw")).alias("_v")))))
     v = F.col("_v")
     obj = codec.is_object(v, F.col("raw"))
-    kinds = parsed.select(*keep, "raw", "_v", obj.alias("_obj"), *codec.member_kinds(v))
+    kinds = parsed.select(*keep, "raw", "_v", F.inline(F.array(F.struct(obj.alias("_obj"), *codec.member_kinds(v)))))
     values, bad = codec.typed_members(v)
     staged = kinds.select(*keep, "raw", "_obj",
                           *[F.when(F.col("_obj"), c).alias(n) for c, n in zip(values, PAPER_COLUMNS)],
