@@ -255,3 +255,33 @@ def test_compaction_keeps_the_store(spark, sf001):
     compacted = q.compact_store(spark, tables.paper_store(spark, sf001, STORE_COLUMNS), f"{out}/load/changes",
                                 f"{out}/snapshot")
     assert rows(compacted, STORE_COLUMNS) == rows(store, STORE_COLUMNS)
+
+
+def test_page_stream_restarts_without_loss_or_repeats(spark, sf001):
+    import glob
+    import os
+    import shutil
+    from paperflow.sources import feeds as feed_source
+    tmp = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    pages = tables.feed_pages(spark, sf001)
+    cut = pages.approxQuantile("page_id", [0.5], 0.0)[0]
+    pages.where(F.col("page_id") <= cut).coalesce(1).write.parquet(f"{tmp}/first")
+    pages.where(F.col("page_id") > cut).coalesce(1).write.parquet(f"{tmp}/second")
+    land = f"{tmp}/landing"
+    os.makedirs(land)
+    shutil.copy(glob.glob(f"{tmp}/first/*.parquet")[0], f"{land}/feed_pages-0001.parquet")
+    out, ck = f"{tmp}/out", f"{tmp}/ck"
+
+    def run():
+        entries = feed_source.expand(q.page_stream(spark, land)).select(*feed_source.entry_columns())
+        from paperflow.streaming import jobs
+        jobs.await_all([jobs.start_to_files(entries, out, ck)])
+        return spark.read.parquet(out)
+
+    run()
+    shutil.copy(glob.glob(f"{tmp}/second/*.parquet")[0], f"{land}/feed_pages-0002.parquet")
+    got = run()
+    run()
+    cols = ["page_id", "position", "id", "title", "summary", "published", "updated", "authors", "comment", "terms"]
+    assert rows(spark.read.parquet(out), cols) == rows(feed_plans.feed_page_entries(spark, sf001), cols)
+    assert got.count() == got.select("page_id", "position").distinct().count()
