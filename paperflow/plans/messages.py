@@ -97,6 +97,23 @@ def message_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("first.offset").alias("first_offset")))
 
 
+def message_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose broker key is set but is not the paper key inside their record.
+
+    Keyed delivery keeps a paper's updates in one partition, in order; a producer that
+    keys messages with something else breaks that, and these rows find it.
+    """
+    d = decoded_messages(spark, folder, dedup=False)
+    broker = F.col("broker_key")
+    staged = (tables.messages(spark, folder, ["key", "topic", "partition", "offset"])
+              .select(F.col("key").cast("string").alias("broker_key"), *msg.IDENTITY))
+    keyed = staged.where(broker.isNotNull()).dropDuplicates(msg.IDENTITY)
+    records = d.select(*msg.IDENTITY, F.col("key").alias("record_key")).dropDuplicates(msg.IDENTITY)
+    joined = keyed.join(records, msg.IDENTITY)
+    return (joined.where(~broker.eqNullSafe(F.col("record_key")))
+            .select(*msg.IDENTITY, "broker_key", "record_key"))
+
+
 # --- batch window metrics --------------------------------------------------------------
 
 def live_accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,6 +315,14 @@ WHERE field NOT IN ({', '.join(f"'{c}'" for c in PAPER_COLUMNS)})
 GROUP BY topic, field
 """
 
+MESSAGE_KEY_MISMATCH_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+b AS (SELECT DISTINCT topic, partition, "offset", decode(key) AS broker_key FROM messages WHERE key IS NOT NULL)
+SELECT b.topic, b.partition, b."offset", b.broker_key, d.key AS record_key
+FROM b JOIN decoded d USING (topic, partition, "offset")
+WHERE b.broker_key IS DISTINCT FROM d.key
+"""
+
 WINDOW_COUNTS_SQL = f"""
 WITH {LIVE_DECODED_CTE}
 SELECT time_bucket(INTERVAL 10 SECOND, timestamp) AS window_start,

@@ -23,6 +23,7 @@ CASES = [
     (q.paper_store_as_of, q.PAPER_STORE_AS_OF_SQL),
     (q.store_change_summary, q.STORE_CHANGE_SUMMARY_SQL),
     (q.relabel_paper_store, q.RELABEL_PAPER_STORE_SQL),
+    (q.message_key_mismatch, q.MESSAGE_KEY_MISMATCH_SQL),
 ]
 
 
