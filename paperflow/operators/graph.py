@@ -43,16 +43,23 @@ def small_star(e: DataFrame) -> DataFrame:
         j.select(F.col("a"), F.col("m").alias("b"))))
 
 
+def same_edges(e: DataFrame, f: DataFrame) -> bool:
+    """True when two distinct edge sets are equal, decided in one job: every edge of the
+    union must occur in both."""
+    both = e.select("a", "b").unionByName(f.select("a", "b")).groupBy("a", "b").count()
+    return both.where(F.col("count") != 2).isEmpty()
+
+
 def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node reachable."""
     ensure_reliable_checkpoints(edges.sparkSession)
     e = canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = small_star(large_star(e)).checkpoint()
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
-            break
+        converged = same_edges(e, nxt)
         e = nxt
+        if converged:
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: each component is a star whose centre is its smallest node.

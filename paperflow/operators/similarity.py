@@ -6,8 +6,10 @@ hashed once and the rest is integer arithmetic.  Sets whose min-hashes agree on
 rows of some band become candidates; the exact Jaccard index of each candidate pair is
 then computed from the sets themselves.
 
-With 20 bands of 6 rows, a pair with Jaccard 0.9 is a candidate with probability
-above 0.9999997, one with 0.8 above 0.997, and one with 0.3 about 0.015.
+With 16 bands of 8 rows (128 min-hashes), a pair with Jaccard 0.9 is a candidate with
+probability 0.99988 and one with 0.85 with 0.994, while pairs that merely share common
+words (Jaccard 0.3) almost never are (about 0.001), which keeps exact verification small.
+Candidates are verified exactly, so false candidates only cost work.
 """
 
 from __future__ import annotations
@@ -41,11 +43,11 @@ def candidate_pairs(signatures: DataFrame, item: str, bands: int, rows: int) ->
 
 
 def near_duplicates(members: DataFrame, item: str = "item", token: str = "token",
-                    threshold: float = 0.9, bands: int = 20, rows: int = 6, min_size: int = 10) -> DataFrame:
+                    threshold: float = 0.9, bands: int = 16, rows: int = 8, min_size: int = 10) -> DataFrame:
     """Pairs (a, b, similarity), a < b, of items whose token sets have Jaccard >= ``threshold``.
 
-    ``members`` holds one (item, token) row per distinct member of each set; sets with
-    fewer than ``min_size`` members are left out.
+    ``members`` holds (item, token) rows; repeats are harmless.  Sets with fewer than
+    ``min_size`` distinct members are left out.
 
     Items with identical sets are grouped first (by a digest of the sorted set): their
     pairs have similarity 1 and need no hashing, and only one representative per

@@ -20,10 +20,14 @@ from paperflow.sources import tables
 
 LABEL = "human_readable_main_category"
 
+TOPIC_SCHEMA = "topic int, terms array<string>, weights array<double>, papers bigint"
+
 
 def near_duplicate_abstracts(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of papers (versions merged) whose abstract token sets are nearly the same."""
     e = tables.spread(load_entries(spark, folder, ["id", "summary"]))
+    # Distinct (paper, token) rows: one shuffle whose output both the set digests and
+    # the min-hashes read, so abstracts are tokenised once.
     members = (e.select(fields.base_id(fields.paper_key("id")).alias("item"),
                         F.explode(F.array_distinct(F.transform(text.tokens("summary"), F.lower))).alias("token"))
                .distinct())
@@ -87,7 +91,12 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     e = _labelled_entries(spark, folder).withColumn("words", _words("text"))
     known = e.where(F.col(LABEL) != "Other")
     train, held = classifier_split(known)
-    model = train_classifier(train)
+    # The fit makes several passes (label index, IDF, model); they read persisted rows.
+    train = train.persist()
+    try:
+        model = train_classifier(train)
+    finally:
+        train.unpersist()
     indexer = model.stages[0]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     scored_held = model.transform(held)
@@ -102,8 +111,9 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms: int = 10) -> DataFrame:
     """Unlabelled topics of the abstracts: top words of each topic and its papers.
 
-    Abstract words (lower-cased, stop words removed) are counted per distinct paper
-    key and fed to online LDA; each paper counts under its dominant topic.
+    Abstract words (lower-cased, stop words and words under three letters removed) of
+    each distinct (paper, abstract) are counted and fed to online LDA; each document
+    counts under its dominant topic.
     """
     stops = load_stop_words(spark, folder)
     e = tables.spread(load_entries(spark, folder, ["id", "summary"]))
@@ -115,16 +125,24 @@ def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms:
     docs = (e.select(fields.paper_key("id").alias("key"), "summary").distinct()
             .select("key", words.alias("words")).where(F.size("words") > 0))
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 14, minDF=2.0).fit(docs)
-    vectors = cv.transform(docs).where(F.size(vector_to_array("features")) > 0)
-    lda = LDA(k=k, maxIter=20, optimizer="online", seed=7).fit(vectors)
-    vocab = cv.vocabulary
-    topics = lda.describeTopics(terms)
-    assigned = lda.transform(vectors).select(
-        F.array_position(vector_to_array("topicDistribution"),
-                         F.array_max(vector_to_array("topicDistribution"))).cast("int").alias("topic_plus_one"))
-    papers = assigned.groupBy((F.col("topic_plus_one") - 1).alias("topic")).agg(F.count(F.lit(1)).alias("papers"))
-    vocab_col = F.array(*[F.lit(w) for w in vocab])
-    described = topics.select("topic", F.transform("termIndices", lambda i: F.get(vocab_col, i)).alias("terms"),
-                              F.col("termWeights").alias("weights"))
-    return described.join(papers, "topic", "left").select(
-        F.col("topic").cast("int"), "terms", "weights", F.coalesce("papers", F.lit(0)).cast("bigint").alias("papers"))
+    # Online LDA passes over the vectors many times: they are persisted for the fit
+    # and the topic assignment, and released once the k-row summary is computed.
+    vectors = cv.transform(docs).select("features").persist()
+    try:
+        # Each iteration samples a quarter of the documents.
+        lda = LDA(k=k, maxIter=10, optimizer="online", subsamplingRate=0.25, seed=7).fit(vectors)
+        vocab_col = F.array(*[F.lit(w) for w in cv.vocabulary])
+        topics = lda.describeTopics(terms).select(
+            "topic", F.transform("termIndices", lambda i: F.get(vocab_col, i)).alias("terms"),
+            F.col("termWeights").alias("weights"))
+        dist = vector_to_array("topicDistribution")
+        # A document without vocabulary words has an all-zero distribution: no topic.
+        assigned = lda.transform(vectors).select(dist.alias("d")).where(F.array_max("d") > 0)
+        papers = assigned.groupBy((F.array_position("d", F.array_max("d")) - 1).alias("topic")).agg(
+            F.count(F.lit(1)).alias("papers"))
+        summary = topics.join(papers, "topic", "left").select(
+            F.col("topic").cast("int"), "terms", "weights",
+            F.coalesce("papers", F.lit(0)).cast("bigint").alias("papers")).collect()
+    finally:
+        vectors.unpersist()
+    return spark.createDataFrame(summary, TOPIC_SCHEMA)
