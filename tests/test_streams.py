@@ -285,3 +285,53 @@ def test_page_stream_restarts_without_loss_or_repeats(spark, sf001):
     cols = ["page_id", "position", "id", "title", "summary", "published", "updated", "authors", "comment", "terms"]
     assert rows(spark.read.parquet(out), cols) == rows(feed_plans.feed_page_entries(spark, sf001), cols)
     assert got.count() == got.select("page_id", "position").distinct().count()
+
+
+def test_backfill_publisher_rerun_leaves_messages_unchanged(spark, sf001):
+    out = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
+    first = rows(feed_plans.run_pages_to_topic(spark, sf001, "backfill", out), ["key", "value"])
+    second = rows(feed_plans.run_pages_to_topic(spark, sf001, "backfill", out), ["key", "value"])
+    assert first == second and sum(first.values()) > 0
+    assert spark.read.parquet(f"{out}/rejects").columns == ["page_id", "reason"]
+
+
+def _landing_with_half_the_pages(spark, folder):
+    import glob
+    import os
+    import shutil
+    tmp = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    pages = tables.feed_pages(spark, folder)
+    cut = pages.approxQuantile("page_id", [0.5], 0.0)[0]
+    pages.where(F.col("page_id") <= cut).coalesce(1).write.parquet(f"{tmp}/first")
+    pages.where(F.col("page_id") > cut).coalesce(1).write.parquet(f"{tmp}/second")
+    land = f"{tmp}/landing"
+    os.makedirs(land)
+    for name in ("taxonomy", "stop_words"):
+        shutil.copy(tables.table_path(folder, name), f"{land}/{name}.parquet")
+    shutil.copy(glob.glob(f"{tmp}/first/*.parquet")[0], f"{land}/feed_pages-0001.parquet")
+
+    def land_rest():
+        shutil.copy(glob.glob(f"{tmp}/second/*.parquet")[0], f"{land}/feed_pages-0002.parquet")
+    return tmp, land, land_rest
+
+
+def test_live_publisher_restarts_without_loss_or_repeats(spark, sf001):
+    tmp, land, land_rest = _landing_with_half_the_pages(spark, sf001)
+    out = f"{tmp}/live"
+    q.run_live_pages(spark, land, out)
+    land_rest()
+    q.run_live_pages(spark, land, out)
+    got = q.run_live_pages(spark, land, out)
+    want = feed_plans.run_pages_to_topic(spark, sf001, "live", f"{tmp}/batch")
+    assert rows(got, ["key", "value"]) == rows(want, ["key", "value"])
+
+
+def test_dedup_restart_emits_no_key_twice(spark, sf001):
+    tmp, land, land_rest = _landing_with_half_the_topic(spark, sf001)
+    out = f"{tmp}/dedup"
+    q.run_dedup(spark, land, out)
+    land_rest()
+    got = q.run_dedup(spark, land, out)
+    keys = [r.key for r in got.collect()]
+    assert len(keys) == len(set(keys))
+    assert_same(got, duck(sf001), q.STREAM_DEDUP_MESSAGES_SQL)
