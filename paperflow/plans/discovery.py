@@ -37,7 +37,7 @@ def near_duplicate_abstracts(spark: SparkSession, folder: str, threshold: float
 
 def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every author name with the smallest name of its co-authorship group and the group size."""
-    e = load_entries(spark, folder, ["authors"])
+    e = tables.spread(load_entries(spark, folder, ["authors"]))
     names = F.array_distinct(F.filter(F.transform(F.coalesce("authors", F.array().cast("array<string>")),
                                                   text.normalise_name), lambda n: n.isNotNull()))
     rows = e.select(names.alias("names")).where(F.size("names") > 0)

@@ -19,6 +19,7 @@ from paperflow.plans.common import (ENRICHED_ENTRIES_CTE, SQL_SPACE, enriched_en
 from paperflow.operators.upsert import upsert_snapshot
 from paperflow.schemas import PAPER_COLUMNS
 from paperflow.session import run_folder
+from paperflow.sources import tables
 
 LABEL = "human_readable_main_category"
 
@@ -256,7 +257,7 @@ def revision_lag(spark: SparkSession, folder: str) -> DataFrame:
 def _author_rows(spark: SparkSession, folder: str, with_label: bool = False) -> DataFrame:
     """(key, [label], name, pos) for every normalised, non-empty author name."""
     cols = ["id", "authors"] + (["tags"] if with_label else [])
-    e = load_entries(spark, folder, cols)
+    e = tables.spread(load_entries(spark, folder, cols))
     if with_label:
         e = with_main_label(with_categories(e), load_taxonomy(spark, folder))
     keep = [LABEL] if with_label else []
@@ -300,7 +301,7 @@ def keyword_trends_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Author names written in several ways that differ only in white space or case."""
-    e = load_entries(spark, folder, ["authors"]).where(F.col("authors").isNotNull())
+    e = tables.spread(load_entries(spark, folder, ["authors"])).where(F.col("authors").isNotNull())
     named = F.filter("authors", lambda a: a.isNotNull())
     canon = F.transform(named, lambda a: F.lower(F.regexp_replace(
         F.regexp_replace(a, f"^{text.UNICODE_SPACE}+|{text.UNICODE_SPACE}+$", ""), text.UNICODE_SPACE + "+", " ")))
