@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperflow.functions import fields, text
+from paperflow.functions.digest import row_digest
 from paperflow.functions.lookups import lookup
 from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.operators.topk import top_k
@@ -135,16 +136,6 @@ def avg_pages_per_category_year(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- entries as landed -----------------------------------------------------------------
 
-def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's JSON form, nulls written: equal rows, equal digests.
-
-    Timestamps are written to the microsecond.  Comparing rows by digest lets a
-    shuffle carry 32 bytes instead of whole texts.
-    """
-    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options), 256)
-
-
 def entry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Entry ids landed more than once: rows, distinct rows, fetches and feeds."""
     e = load_entries(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paperflow.functions import codec
 from paperflow.functions.fields import epoch_floor
+from paperflow.functions.digest import row_digest
 from paperflow.operators import upsert, windows
 from paperflow.operators.enrich import Taxonomy
 from paperflow.schemas import PAPER_COLUMNS, PAPER_FIELDS, STORE_COLUMNS
@@ -47,10 +48,13 @@ def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Per paper key: messages sent, distinct records among them, and topics used."""
-    ok = msg.accepted(decoded_messages(spark, folder))
-    return ok.groupBy("key").agg(
+    ok = msg.accepted(decoded_messages(spark, folder, dedup=False))
+    # Records are compared by a digest, so only narrow rows are shuffled.
+    narrow = ok.select(*msg.IDENTITY, "key", row_digest(ok.select(*PAPER_COLUMNS)).alias("record"))
+    once = narrow.dropDuplicates(msg.IDENTITY)
+    return once.groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(F.struct(*[F.col(c) for c in PAPER_COLUMNS])).alias("distinct_records"),
+        F.count_distinct("record").alias("distinct_records"),
         F.count_distinct("topic").alias("topics"),
     )
 
@@ -74,9 +78,8 @@ def topic_arrivals_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def landed_message_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Message identities written more than once, and whether the copies are identical."""
     m = tables.messages(spark, folder)
-    everything = F.struct(*[F.col(c) for c in m.columns])
-    return (m.groupBy(*msg.IDENTITY)
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("_variants"))
+    return (m.select(*msg.IDENTITY, row_digest(m).alias("_row")).groupBy(*msg.IDENTITY)
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_row").alias("_variants"))
             .where(F.col("copies") > 1)
             .select(*msg.IDENTITY, "copies", (F.col("_variants") == 1).alias("identical")))
 

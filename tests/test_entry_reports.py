@@ -65,4 +65,5 @@ def test_row_digest_tells_microseconds_apart(spark):
     import datetime as dt
     df = spark.createDataFrame([(1, dt.datetime(2024, 3, 4, 1, 2, 3, 1000)), (1, dt.datetime(2024, 3, 4, 1, 2, 3, 1001)),
                                 (1, dt.datetime(2024, 3, 4, 1, 2, 3, 1001))], "a int, t timestamp")
-    assert df.select(q.row_digest(df).alias("d")).distinct().count() == 2
+    from paperflow.functions.digest import row_digest
+    assert df.select(row_digest(df).alias("d")).distinct().count() == 2
