@@ -101,30 +101,46 @@ def enrich(entries: DataFrame, taxonomy: Taxonomy, stop_words: StopWords,
         done = labelled.withColumn("keywords", text.keywords("title", "abstract", stop_words.words))
     else:
         done = _keywords_by_join(labelled, stop_words)
-    return done.select(*PAPER_COLUMNS, *extra)
+    # The record leaves through a one-row generator: filters that callers put on its
+    # fields (page_num > 0, a label, non-empty keywords) then stay above it instead
+    # of being pushed into the scan with a second copy of the field expressions.
+    return done.select(F.inline(F.array(F.struct(*PAPER_COLUMNS, *extra))))
 
 
 def _labels_by_join(papers: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Category labels through a join with the taxonomy, for taxonomies too big to inline."""
-    rows = papers.withColumn("_rid", F.monotonically_increasing_id())
-    codes = (rows.select("_rid", F.posexplode("categories").alias("_pos", "_code"))
+    """Category labels through a join with the taxonomy, for taxonomies too big to inline.
+
+    Labels depend only on the category list, so each distinct list is labelled once,
+    keyed by its digest, and the labels are joined back on that digest: no row ids,
+    and the same answer however often a stage is recomputed.
+    """
+    digest = F.sha2(F.to_json(F.struct("categories")), 256)
+    rows = papers.withColumn("_cats_key", digest)
+    lists = rows.select("_cats_key", "categories").dropDuplicates(["_cats_key"])
+    codes = (lists.select("_cats_key", F.posexplode("categories").alias("_pos", "_code"))
              .where(~fields.starts_with_digit(F.col("_code"))))
     tax = taxonomy.table.select(F.col("code").alias("_code"), F.col("label").alias("_label"))
     labels = (codes.join(tax, "_code")
-              .groupBy("_rid")
+              .groupBy("_cats_key")
               .agg(F.array_sort(F.collect_list(F.struct("_pos", "_label"))).alias("_pairs"))
-              .select("_rid", F.transform("_pairs", lambda p: p["_label"]).alias("_labels")))
-    return (rows.join(labels, "_rid", "left")
+              .select("_cats_key", F.transform("_pairs", lambda p: p["_label"]).alias("_labels")))
+    return (rows.join(labels, "_cats_key", "left")
             .withColumn("human_readable_categories", F.coalesce("_labels", F.array().cast("array<string>")))
-            .drop("_rid", "_labels"))
+            .drop("_cats_key", "_labels"))
 
 
 def _keywords_by_join(papers: DataFrame, stop_words: StopWords) -> DataFrame:
-    """Keywords through an anti-join with the stop words, for lists too big to inline."""
-    rows = papers.withColumn("_rid", F.monotonically_increasing_id())
-    shared = rows.select("_rid", F.explode(text.common_tokens("title", "abstract")).alias("word"))
+    """Keywords through an anti-join with the stop words, for lists too big to inline.
+
+    Keywords depend only on title and abstract, so each distinct pair is handled once,
+    keyed by its digest, and joined back on that digest.
+    """
+    digest = F.sha2(F.to_json(F.struct("title", "abstract")), 256)
+    rows = papers.withColumn("_text_key", digest)
+    texts = rows.select("_text_key", "title", "abstract").dropDuplicates(["_text_key"])
+    shared = texts.select("_text_key", F.explode(text.common_tokens("title", "abstract")).alias("word"))
     kept = (shared.join(stop_words.table, "word", "left_anti")
-            .groupBy("_rid").agg(F.array_sort(F.collect_set("word")).alias("_kw")))
-    return (rows.join(kept, "_rid", "left")
+            .groupBy("_text_key").agg(F.array_sort(F.collect_set("word")).alias("_kw")))
+    return (rows.join(kept, "_text_key", "left")
             .withColumn("keywords", F.coalesce("_kw", F.array().cast("array<string>")))
-            .drop("_rid", "_kw"))
+            .drop("_text_key", "_kw"))

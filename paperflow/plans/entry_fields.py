@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperflow.functions import fields, text
+from paperflow.sources import tables
 from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.plans.common import (ENRICHED_ENTRIES_CTE, PAPER_SELECT, SQL_ASCII_SPACE, SQL_PAGE_RE,
                                     enriched_entries, load_entries, load_stop_words, load_taxonomy)
@@ -131,7 +132,7 @@ SELECT id, human_readable_categories FROM papers
 def keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct words of both title and abstract, minus stop words, sorted."""
     stops = load_stop_words(spark, folder)
-    entries = load_entries(spark, folder, ["id", "title", "summary"])
+    entries = tables.spread(load_entries(spark, folder, ["id", "title", "summary"]))
     if stops.inlined:
         return entries.select("id", text.keywords("title", "summary", stops.words).alias("keywords"))
     return enriched_entries(spark, folder, ["id"]).select("id", "keywords")

@@ -30,7 +30,7 @@ def record_st():
     return st.fixed_dictionaries(parts)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(record_st(), min_size=20, max_size=40))
 def test_encode_then_decode_is_identity(spark, records):
     rows = [tuple(r[n] for n in PAPER_COLUMNS) for r in records]
