@@ -42,7 +42,6 @@ def test_matches_reference(spark, request, which, query, sql):
 
 def test_paper_table_upsert_is_idempotent_and_keeps_newer_fetches(spark, sf001):
     import tempfile
-    from pyspark.sql import functions as F
     from paperflow.schemas import STORE_COLUMNS
     from tests.oracle import spark_rows
     table = tempfile.mkdtemp(prefix="paper-table-", dir="/tmp")

@@ -3,7 +3,6 @@ paths used when a reference table is too large to inline."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from paperflow.functions import fields, text

@@ -15,7 +15,7 @@ from paperflow.plans import messages as batch
 from paperflow.plans import streams as q
 from paperflow.schemas import STORE_COLUMNS
 from paperflow.sources import tables
-from tests.oracle import assert_same, duck, norm, spark_rows
+from tests.oracle import assert_same, duck, spark_rows
 
 LABEL = windows.LABEL
 
