@@ -63,10 +63,11 @@ def _words(col: str) -> F.Column:
     return text.search_tokens(col)
 
 
-def classifier_split(df: DataFrame, holdout: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Train and held-out parts split by a hash of the paper key, so versions stay together."""
-    bucket = F.pmod(F.xxhash64("key"), F.lit(1000)) / 1000.0
-    return df.where(bucket >= holdout), df.where(bucket < holdout)
+def classifier_split(df: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Train and held-out parts, split over distinct paper keys so that all rows of a
+    paper fall on the same side; every labelled row lands in exactly one part."""
+    _, held_keys = df.select("key").distinct().randomSplit([1.0 - holdout, holdout], seed)
+    return df.join(held_keys, "key", "left_anti"), df.join(held_keys, "key", "left_semi")
 
 
 def train_classifier(labelled: DataFrame) -> PipelineModel:
@@ -85,8 +86,8 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     Trains on the entries whose main category has a taxonomy label; reports for the
     others the predicted label and its probability.  ``held_out_accuracy`` (the same on
-    every row) is the model's accuracy on a key-hashed fifth of the labelled entries
-    it did not train on.
+    every row) is the model's accuracy on a random fifth of the labelled papers it did
+    not train on.
     """
     e = _labelled_entries(spark, folder).withColumn("words", _words("text"))
     known = e.where(F.col(LABEL) != "Other")
