@@ -335,3 +335,15 @@ def test_dedup_restart_emits_no_key_twice(spark, sf001):
     keys = [r.key for r in got.collect()]
     assert len(keys) == len(set(keys))
     assert_same(got, duck(sf001), q.STREAM_DEDUP_MESSAGES_SQL)
+
+
+def test_csv_export_numbers_stay_consecutive_across_restart(spark, sf001):
+    tmp, land, land_rest = _landing_with_half_the_topic(spark, sf001)
+    out = f"{tmp}/csv"
+    first = q.run_csv_export(spark, land, out).collect()
+    land_rest()
+    both = q.run_csv_export(spark, land, out).collect()
+    numbers = sorted({r.batch_number for r in both})
+    assert numbers == list(range(1, len(numbers) + 1)) and len(numbers) > len({r.batch_number for r in first})
+    keys = [(r.window_start, r[LABEL]) for r in both]
+    assert len(keys) == len(set(keys))
