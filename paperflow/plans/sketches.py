@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperflow.plans.common import enriched_entries
+from paperflow.plans.common import ENRICHED_ENTRIES_CTE, enriched_entries
 from paperflow.plans.entry_reports import _author_rows, _distinct_keys
 
 LABEL = "human_readable_main_category"
@@ -53,3 +53,12 @@ def approx_top_keywords(spark: SparkSession, folder: str, k: int = 50) -> DataFr
     counts = _distinct_keys(p, ["keyword"])
     return (counts.orderBy(F.desc("papers"), F.asc("keyword")).limit(k)
             .select("keyword", F.col("papers").cast("bigint").alias("estimate")))
+
+
+# DuckDB check of approx_top_keywords: the answer is exact, so SQL states it fully.
+APPROX_TOP_KEYWORDS_SQL = f"""
+WITH {ENRICHED_ENTRIES_CTE},
+k AS (SELECT DISTINCT key, unnest(keywords) AS keyword FROM papers)
+SELECT keyword, count(*) AS estimate FROM k GROUP BY keyword
+ORDER BY estimate DESC, keyword LIMIT 50
+"""
