@@ -21,6 +21,7 @@ import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -75,6 +76,12 @@ class TokenBytes:
         return b"".join(map(self.known.__getitem__, parts))
 
 
+@cache
+def token_bytes(path: str) -> TokenBytes:
+    """The encoder of a worker process, which keeps what it remembers from task to task."""
+    return TokenBytes(path)
+
+
 def cut(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
     """(start, length) of the pieces of a document: full ones, after a shorter first one if need be."""
     start = 0
@@ -89,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     end = np.array([end_token], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenBytes(tokenizer_file)
+        tokens = token_bytes(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
