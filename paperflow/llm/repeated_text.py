@@ -37,6 +37,8 @@ GRAMS = 8
 BYTES_AT_ONCE = 1 << 20
 # Runs that one task compares; a bucket with more is dealt out by the gram's place in the string.
 RUNS_AT_ONCE = 20_000
+# Stands for a missing id in joins.
+NO_ID = -(1 << 63)
 
 _BASE = 0x9E3779B97F4A7C15
 _values = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,23 +109,40 @@ def string_buckets(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _entries(texts: DataFrame, length: int) -> DataFrame:
-    """The bucket entries of all texts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), *((n, pa.int64()) for n in ("first", "last", "place", "gram", "run"))])
+    """The bucket entries of all texts.
+
+    Equal runs in one text repeat, so they are one entry with their number in ``times``.  Where
+    they stand is told by extra rows with ``times`` 0.
+    """
+    names = ("first", "last", "place", "gram", "run", "times")
+    schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), *((n, pa.int64()) for n in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for k, body in enumerate(batch.column(2)):
                 data = np.frombuffer(body.as_buffer(), np.uint8)
+                if len(data) < length:
+                    continue
+                parts = []
                 for start in range(0, len(data) - length + 1, BYTES_AT_ONCE):
                     runs = bucket_runs(data[start:start + BYTES_AT_ONCE + length - 1], length)
-                    found.append((np.full(len(runs[0]), k), *(r + start for r in runs[:3]), *(r.view(np.int64) for r in runs[3:])))
+                    parts.append((*(r + start for r in runs[:3]), *runs[3:]))
+                first, last, place, gram, run = (np.concatenate(c) for c in zip(*parts, strict=True))
+                _, one, which, times = np.unique(gram * np.uint64(3) + run, return_index=True, return_inverse=True, return_counts=True)
+                found.append((np.full(len(one), k), first[one], last[one], place[one], gram[one].view(np.int64), run[one].view(np.int64), times))
+                if len(one) < len(first):
+                    again = times[which] > 1
+                    start, end = first[again], last[again]
+                    apart = start[1:] > end[:-1] + length
+                    start, end = start[np.r_[True, apart]], end[np.r_[apart, True]]
+                    found.append((np.full(len(start), k), start, end, start, *[np.zeros(len(start), np.int64)] * 3))
             if found:
                 rows, *columns = (np.concatenate(c) for c in zip(*found, strict=True))
                 ids = [batch.column(c).take(pa.array(rows)) for c in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, columns)], schema=schema)
 
-    return spread(texts).mapInArrow(run, "doc_id long, digest long, first long, last long, place long, gram long, run long")
+    return spread(texts).mapInArrow(run, "doc_id long, digest long, first long, last long, place long, gram long, run long, times long")
 
 
 def _compared(runs: DataFrame, length: int) -> DataFrame:
@@ -168,15 +187,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     is a multiple of 8.  Null texts count as empty, and shorter texts than ``length`` stay whole.
     Repeated rows count as different texts, so they remove each other.  Ids may be null.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc_id"), F.col(id_col).isNotNull().alias("known"),
-                        F.xxhash64(text_col).alias("digest"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
+    # Both joins with the texts read these three columns, so they share one shuffle.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text_col).alias("digest"),
+                        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"))
     path = run_folder(docs.sparkSession, "repeated-text")
-    _entries(texts.select("doc_id", "digest", "body"), length).write.parquet(path)
+    _entries(texts, length).write.parquet(path)
     entries = docs.sparkSession.read.parquet(path)
     row = F.struct("doc_id", "digest", "first", "last", "place")
-    runs = entries.groupBy("gram", "run").agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("row"))
-    whole = entries.join(runs.where("n > 1").select("gram", "run"), ["gram", "run"]).select(
-        "doc_id", "digest", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    runs = entries.where("times > 0").groupBy("gram", "run").agg(F.sum("times").alias("n"), F.min(row).alias("row"))
+    equal = entries.where("times = 1").join(runs.where("n > 1").select("gram", "run"), ["gram", "run"])
+    stretch = ("doc_id", "digest", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    whole = entries.where("times = 0").select(*stretch).unionByName(equal.select(*stretch))
 
     # Buckets with different runs, dealt out by the gram's place in the string where there are many.
     places = length - length // GRAMS + 1
@@ -189,8 +210,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         F.greatest("first", F.expr("place - (slice + 1) * width + 1")).alias("first"), F.least("last", F.expr("place - slice * width")).alias("last"))
     # A text's list is no longer than the text.
     wanted = slices.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("gram", "slice", "lone", "first", "last")).alias("runs"))
-    keyed = texts.select("doc_id", "digest", "known", "body")
-    one = keyed.join(wanted, ["doc_id", "digest"]).select("doc_id", "digest", F.explode(F.transform("runs", lambda r: F.struct(
+    one = texts.join(wanted, ["doc_id", "digest"]).select("doc_id", "digest", F.explode(F.transform("runs", lambda r: F.struct(
         r["gram"].alias("gram"), r["slice"].alias("slice"), r["lone"].alias("lone"), r["first"].alias("first"),
         F.substring("body", (r["first"] + 1).cast("int"), (r["last"] - r["first"] + length).cast("int")).alias("bytes")))).alias("r"))
     compared = _compared(one.select("r.gram", "r.slice", "doc_id", "digest", "r.first", "r.lone", "r.bytes"), length)
@@ -199,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, spans_of, kept, sizes = [], [], [], []
-            for doc_id, known, body, spans in zip(*batch.columns, strict=True):
+            for doc_id, body, spans in zip(*batch.columns, strict=True):
                 data, merged, parts, at = body.as_py(), [], [], 0
                 for span in spans.as_py() or ():
                     if merged and span["start"] <= merged[-1]["end"]:
@@ -209,7 +229,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 for span in merged:
                     parts.append(data[at:span["start"]])
                     at = span["end"]
-                ids.append(doc_id.as_py() if known.as_py() else None)
+                ids.append(None if doc_id.as_py() == NO_ID else doc_id.as_py())
                 sizes.append(len(data))
                 spans_of.append(merged)
                 kept.append(b"".join([*parts, data[at:]]))
@@ -217,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans_of, span_type),
                                               pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return keyed.join(spans, ["doc_id", "digest"], "left").select("doc_id", "known", "body", "spans").mapInArrow(
+    return texts.join(spans, ["doc_id", "digest"], "left").select("doc_id", "body", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 

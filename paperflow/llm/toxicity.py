@@ -1,8 +1,8 @@
 """Toxicity scores from a counterfactual-regularised linear classifier.
 
 A logistic model over the words and word beginnings of a text is trained on labelled texts.  Where a labelled
-text names a group of people, the term is also swapped for others of its kind, and every
-change of the score that the swap causes is penalised.  A neutral mention of a group thus
+text names a group of people, the term is also swapped for another of its kind and for a neutral
+word, and every change of the score that a swap causes is penalised.  A neutral mention of a group thus
 cannot raise the score by itself.
 """
 
@@ -77,16 +77,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def swap_changes(present: set[str], column: dict[str, int]) -> np.ndarray | None:
-    """How the feature columns change when each identity term becomes the next of its kind."""
-    change, swapped = np.zeros(len(column), np.float32), False
+def swap_changes(present: set[str], column: dict[str, int]) -> list[np.ndarray]:
+    """How the feature columns change when each identity term becomes the next of its kind, and
+    when it becomes a neutral word that the model does not weigh."""
+    gone, come = np.zeros(len(column), np.float32), np.zeros(len(column), np.float32)
     for kind in IDENTITY_TERMS:
         for k, term in enumerate(kind):
             if term in present:
-                swapped = True
-                change[column[term]] -= 1
-                change[column[kind[(k + 1) % len(kind)]]] += 1
-    return change if swapped else None
+                gone[column[term]] = -1
+                come[column[kind[(k + 1) % len(kind)]]] += 1
+    return [gone + come, gone] if gone.any() else []
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, swaps: np.ndarray) -> tuple[np.ndarray, float]:
@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXT
     x = np.zeros((len(rows), len(vocabulary)), np.float32)
     for k, row in enumerate(rows):
         x[k, [column[w] for w in row["features"]]] = 1
-    changes = [c for row in rows if (c := swap_changes(set(row["features"]), column)) is not None]
+    changes = [c for row in rows for c in swap_changes(set(row["features"]), column)]
     swaps = np.array(changes, np.float32).reshape(-1, len(vocabulary))
     weights, bias = fit_weights(x, np.array([r["toxic"] for r in rows], np.float32), swaps)
     return ToxicityModel({w: float(v) for w, v in zip(vocabulary, weights, strict=True) if v}, bias)
