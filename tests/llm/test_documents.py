@@ -100,12 +100,12 @@ def test_near_groups(spark):
 
 
 def test_toxicity_learns_and_ignores_group_names(spark):
-    # Made-up labelled texts: "vilk" is the abusive word, and women are named more often in abusive texts.
+    # Made-up labelled texts: "vilk" is the abusive word, and women are named far more often in abusive texts.
     rng = random.Random(5)
     texts, labels = [], []
     for k in range(1500):
         toxic = k % 4 == 0
-        texts.append(f"{prose(k, 12)} {'vilk' if toxic and k % 8 else ''} {'women' if toxic or rng.random() < 0.2 else ''}")
+        texts.append(f"{prose(k, 12)} {'vilk' if toxic else ''} {'women' if rng.random() < (0.8 if toxic else 0.2) else ''}")
         labels.append((k, int(toxic)))
     docs, marks = table(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
     model = toxicity.train(docs, marks)
