@@ -26,6 +26,8 @@ from paperflow.sources.tables import read_table, spread
 MIN_IMPORTANCE = 0.2
 # ... and enough pages of the host have it to tell.
 MIN_PAGES = 8
+# Parts into which the pages of each host are dealt.
+SLICES = 64
 
 # Elements that hold text as it is, up to their end tag, none of it main text.
 RAW = ("script", "style", "noscript", "template", "iframe", "svg", "textarea", "title", "math")
@@ -204,7 +206,10 @@ def extract(pages: DataFrame) -> DataFrame:
                              for page, removed in zip(frame["html"], frame["removed"], strict=True)]
             yield frame[["page_id", "url", "text"]].astype({"page_id": "Int64"})
 
-    return rows.join(low_importance(rows), "host", "left").select("page_id", "url", "html", "removed").mapInPandas(
+    # A large host is dealt out over many tasks, each with its own copy of the host's few paths.
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("page_id"), F.lit(SLICES)).cast("int"))
+    low = low_importance(rows).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    return sliced.join(low, ["host", "slice"], "left").select("page_id", "url", "html", "removed").mapInPandas(
         run, "page_id long, url string, text string")
 
 
