@@ -32,8 +32,15 @@ def encode(columns: list[Column]) -> Column:
 
 
 def parse(raw: Column) -> Column:
-    """The message text as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(raw)
+    """The message text as a VARIANT; null when it is not one valid JSON value.
+
+    The parser stops at the end of the first value and would accept any text after it.  Text
+    that is valid both as the only element of an array and as the only member of an object
+    is exactly one value.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 # Valid JSON text whose first non-blank character opens an object is one JSON object.

@@ -69,13 +69,14 @@ def with_main_label(entries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def enrich(entries: DataFrame, taxonomy: Taxonomy, stop_words: StopWords,
-           extra: list[str] | None = None) -> DataFrame:
+           extra: list[str] | None = None, only: list[str] | None = None) -> DataFrame:
     """The paper record of every entry, row count kept.
 
+    ``only`` names the record fields to build; the columns that others need are not read.
     ``extra`` names entry columns carried along after the 14 record fields
     (for example ``fetched_at`` or ``feed``).
     """
-    extra = list(extra or [])
+    extra, built = list(extra or []), list(only or PAPER_COLUMNS)
     year, month, day = fields.published_parts("published")
     staged = with_categories(entries).select(
         fields.paper_key("id").alias("key"),
@@ -96,15 +97,19 @@ def enrich(entries: DataFrame, taxonomy: Taxonomy, stop_words: StopWords,
                     .withColumn("human_readable_main_category", taxonomy.main_label(F.col("main_category")))
                     .withColumn("human_readable_categories", taxonomy.labels(F.col("categories"))))
     else:
-        labelled = _labels_by_join(with_main_label(staged, taxonomy), taxonomy)
-    if stop_words.inlined:
+        labelled = with_main_label(staged, taxonomy)
+        if "human_readable_categories" in built:
+            labelled = _labels_by_join(labelled, taxonomy)
+    if "keywords" not in built:
+        done = labelled
+    elif stop_words.inlined:
         done = labelled.withColumn("keywords", text.keywords("title", "abstract", stop_words.words))
     else:
         done = _keywords_by_join(labelled, stop_words)
     # The record leaves through a one-row generator: filters that callers put on its
     # fields (page_num > 0, a label, non-empty keywords) then stay above it instead
     # of being pushed into the scan with a second copy of the field expressions.
-    return done.select(F.inline(F.array(F.struct(*PAPER_COLUMNS, *extra))))
+    return done.select(F.inline(F.array(F.struct(*built, *extra))))
 
 
 def _labels_by_join(papers: DataFrame, taxonomy: Taxonomy) -> DataFrame:

@@ -50,18 +50,13 @@ def same_edges(e: DataFrame, f: DataFrame) -> bool:
     return both.where(F.col("count") != 2).isEmpty()
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node reachable."""
     ensure_reliable_checkpoints(edges.sparkSession)
-    e = canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(e)).checkpoint()
-        converged = same_edges(e, nxt)
-        e = nxt
-        if converged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    e, converged = canonical(edges).checkpoint(), False
+    while not converged:
+        following = small_star(large_star(e)).checkpoint()
+        e, converged = following, same_edges(e, following)
     # Converged: each component is a star whose centre is its smallest node.
     centres = e.groupBy("a").agg(F.min("b").alias("component"))
     roots = e.select(F.col("b").alias("a")).distinct().join(centres, "a", "left_anti") \

@@ -28,12 +28,14 @@ def load_stop_words(spark: SparkSession, folder: str) -> StopWords:
     return StopWords(tables.stop_words(spark, folder))
 
 
-def enriched_entries(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
-    """Every entries row enriched into its paper record, plus ``extra`` entry columns."""
+def enriched_entries(spark: SparkSession, folder: str, extra: list[str] | None = None,
+                     only: list[str] | None = None) -> DataFrame:
+    """Every entries row enriched into its paper record (or the fields ``only`` names), plus
+    ``extra`` entry columns."""
     extra = list(extra or [])
     cols = list(dict.fromkeys(ENTRY_FIELDS + extra))
     return enrich(tables.spread(load_entries(spark, folder, cols)), load_taxonomy(spark, folder),
-                  load_stop_words(spark, folder), extra)
+                  load_stop_words(spark, folder), extra, only)
 
 
 # --- DuckDB fragments -----------------------------------------------------------------

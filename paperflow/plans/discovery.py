@@ -3,10 +3,11 @@ a subject classifier for untagged entries, and unsupervised abstract topics."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, StringIndexer, IndexToString
+from pyspark.ml.feature import HashingTF, IDF, StringIndexer, IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +21,8 @@ from paperflow.sources import tables
 
 LABEL = "human_readable_main_category"
 
+# Words are hashed into so many features for the topic model.
+TOPIC_FEATURES = 1 << 18
 TOPIC_SCHEMA = "topic int, terms array<string>, weights array<double>, papers bigint"
 
 
@@ -63,11 +66,11 @@ def _words(col: str) -> F.Column:
     return text.search_tokens(col)
 
 
-def classifier_split(df: DataFrame, holdout: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Train and held-out parts, split over distinct paper keys so that all rows of a
-    paper fall on the same side; every labelled row lands in exactly one part."""
-    _, held_keys = df.select("key").distinct().randomSplit([1.0 - holdout, holdout], seed)
-    return df.join(held_keys, "key", "left_anti"), df.join(held_keys, "key", "left_semi")
+def classifier_split(df: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Train and held-out rows: one in ``parts`` papers is held out, by a hash of its key, so
+    all rows of a paper fall on the same side however often the split is computed."""
+    held = F.pmod(F.xxhash64("key"), F.lit(parts)) == 0
+    return df.where(~held), df.where(held)
 
 
 def train_classifier(labelled: DataFrame) -> PipelineModel:
@@ -86,8 +89,8 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     Trains on the entries whose main category has a taxonomy label; reports for the
     others the predicted label and its probability.  ``held_out_accuracy`` (the same on
-    every row) is the model's accuracy on a random fifth of the labelled papers it did
-    not train on.
+    every row) is the model's accuracy on the fifth of the labelled papers it did not
+    train on.
     """
     e = _labelled_entries(spark, folder).withColumn("words", _words("text"))
     known = e.where(F.col(LABEL) != "Other")
@@ -100,8 +103,9 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
         train.unpersist()
     indexer = model.stages[0]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    scored_held = model.transform(held)
-    accuracy = scored_held.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    # Held-out papers with a label that no training paper has count as wrong.
+    right = model.transform(held).where(F.col("prediction") == F.col("label")).count()
+    accuracy = right / max(1, held.count())
     unknown = e.where(F.col(LABEL) == "Other")
     predicted = to_label.transform(PipelineModel(model.stages[1:]).transform(unknown))
     return predicted.select("id", "key", "predicted_label",
@@ -112,38 +116,37 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms: int = 10) -> DataFrame:
     """Unlabelled topics of the abstracts: top words of each topic and its papers.
 
-    Abstract words (lower-cased, stop words and words under three letters removed) of
-    each distinct (paper, abstract) are counted and fed to online LDA; each document
-    counts under its dominant topic.
+    The words of each distinct (paper, abstract), stop words removed, are hashed into a fixed
+    number of features and fed to LDA; every document takes part in every pass and counts
+    under its dominant topic.  A topic's words are the most frequent ones of its top features.
     """
     stops = load_stop_words(spark, folder)
     e = tables.spread(load_entries(spark, folder, ["id", "summary"]))
-    words = F.filter(_words("summary"), lambda w: F.length(w) > 2)
-    if stops.inlined:
-        words = F.array_except(words, stops.words)
-    # One document per distinct (paper, abstract): repeated rows collapse, and no
-    # paper's rows are ever gathered into one list.
-    docs = (e.select(fields.paper_key("id").alias("key"), "summary").distinct()
-            .select("key", words.alias("words")).where(F.size("words") > 0))
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 14, minDF=2.0).fit(docs)
-    # Online LDA passes over the vectors many times: they are persisted for the fit
-    # and the topic assignment, and released once the k-row summary is computed.
-    vectors = cv.transform(docs).select("features").persist()
+    rows = e.select(fields.paper_key("id").alias("key"), "summary").distinct().select(
+        "key", F.sha2("summary", 256).alias("digest"), F.explode(_words("summary")).alias("word"))
+    kept = rows.join(stops.table, "word", "left_anti")
+    # A document's list is no longer than its abstract.
+    docs = kept.groupBy("key", "digest").agg(F.collect_list("word").alias("words")).select("words")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=TOPIC_FEATURES)
+    vectors = hashing.transform(docs).persist()
     try:
-        # Each iteration samples a quarter of the documents.
-        lda = LDA(k=k, maxIter=10, optimizer="online", subsamplingRate=0.25, seed=7).fit(vectors)
-        vocab_col = F.array(*[F.lit(w) for w in cv.vocabulary])
-        topics = lda.describeTopics(terms).select(
-            "topic", F.transform("termIndices", lambda i: F.get(vocab_col, i)).alias("terms"),
-            F.col("termWeights").alias("weights"))
+        lda = LDA(k=k, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=7).fit(vectors)
+        counts = vectors.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        one = hashing.transform(counts.select("word", "n", F.array("word").alias("words")))
+        # At most one word for each of the TOPIC_FEATURES features.
+        words = {r["feature"]: r["word"] for r in one.groupBy(F.unwrap_udt("features")["indices"][0].alias("feature")).agg(
+            F.max_by("word", F.struct("n", "word")).alias("word")).collect()}
         dist = vector_to_array("topicDistribution")
-        # A document without vocabulary words has an all-zero distribution: no topic.
-        assigned = lda.transform(vectors).select(dist.alias("d")).where(F.array_max("d") > 0)
-        papers = assigned.groupBy((F.array_position("d", F.array_max("d")) - 1).alias("topic")).agg(
-            F.count(F.lit(1)).alias("papers"))
-        summary = topics.join(papers, "topic", "left").select(
-            F.col("topic").cast("int"), "terms", "weights",
-            F.coalesce("papers", F.lit(0)).cast("bigint").alias("papers")).collect()
+        papers = lda.transform(vectors).select(dist.alias("d")).groupBy(
+            (F.array_position("d", F.array_max("d")) - 1).alias("topic")).agg(F.count(F.lit(1)).alias("papers"))
+        sizes = {r["topic"]: r["papers"] for r in papers.collect()}
     finally:
         vectors.unpersist()
+    weights = lda.topicsMatrix().toArray()
+    weights = weights / weights.sum(axis=0)
+    seen = np.array(sorted(words), int)
+    summary = []
+    for topic in range(k):
+        top = seen[np.argsort(-weights[seen, topic], kind="stable")[:terms]]
+        summary.append((topic, [words[f] for f in top], weights[top, topic].tolist(), sizes.get(topic, 0)))
     return spark.createDataFrame(summary, TOPIC_SCHEMA)

@@ -120,7 +120,7 @@ SELECT id, main_category, human_readable_main_category FROM papers
 
 def category_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels of all category codes in order, skipping unknown and digit-led codes."""
-    return enriched_entries(spark, folder, ["id"]).select("id", "human_readable_categories")
+    return enriched_entries(spark, folder, ["id"], only=["human_readable_categories"])
 
 
 CATEGORY_LABELS_SQL = f"""

@@ -69,21 +69,21 @@ def taxonomy_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_version_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of distinct paper keys per label that are first versions."""
-    p = enriched_entries(spark, folder)
+    p = enriched_entries(spark, folder, only=["key", LABEL, "isVersionOne"])
     c = _distinct_keys(p, [LABEL], {"first_versions": F.coalesce(F.col("isVersionOne"), F.lit(False))})
     return c.select(LABEL, "papers", "first_versions", (F.col("first_versions") / F.col("papers")).alias("share"))
 
 
 def cross_listing_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of papers per label listed under two or more distinct category codes."""
-    p = enriched_entries(spark, folder)
+    p = enriched_entries(spark, folder, only=["key", LABEL, "categories"])
     c = _distinct_keys(p, [LABEL], {"cross_listed": F.size(F.array_distinct("categories")) >= 2})
     return c.select(LABEL, "papers", "cross_listed", (F.col("cross_listed") / F.col("papers")).alias("share"))
 
 
 def category_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Papers carrying each unordered pair of distinct subject labels together."""
-    p = enriched_entries(spark, folder)
+    p = enriched_entries(spark, folder, only=["key", "human_readable_categories"])
     labels = F.array_sort(F.array_distinct("human_readable_categories"))
     staged = p.select("key", labels.alias("l"))
     n = F.size("l")
@@ -98,7 +98,7 @@ def category_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def papers_per_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct papers per label and publication year and month."""
-    p = enriched_entries(spark, folder)
+    p = enriched_entries(spark, folder, only=["key", LABEL, "published_year", "published_month"])
     return _distinct_keys(p, [LABEL, "published_year", "published_month"])
 
 
@@ -111,7 +111,7 @@ def page_bucket(page_num) -> F.Column:
 
 def page_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct papers per label and page-count bucket, unknown counts included."""
-    p = enriched_entries(spark, folder).withColumn("bucket", page_bucket(F.col("page_num")))
+    p = enriched_entries(spark, folder, only=["key", LABEL, "page_num"]).withColumn("bucket", page_bucket(F.col("page_num")))
     return _distinct_keys(p, [LABEL, "bucket"])
 
 
@@ -128,7 +128,7 @@ def page_count_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_pages_per_category_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and greatest positive page count per label and publication year."""
-    p = (enriched_entries(spark, folder).where(F.col("page_num") > 0)
+    p = (enriched_entries(spark, folder, only=["key", LABEL, "published_year", "page_num"]).where(F.col("page_num") > 0)
          .select("key", LABEL, "published_year", "page_num").distinct())
     return p.groupBy(LABEL, "published_year").agg(
         F.count(F.lit(1)).alias("papers"), F.avg("page_num").alias("avg_pages"), F.max("page_num").alias("max_pages"))
@@ -192,7 +192,7 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def abstract_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Abstract length in words per label: papers, empty abstracts, mean and maximum."""
-    p = enriched_entries(spark, folder)
+    p = enriched_entries(spark, folder, only=["key", LABEL, "abstract"])
     # Distinct (key, label, abstract) by a digest of the abstract, carrying its length.
     staged = p.select("key", LABEL, F.sha2("abstract", 256).alias("digest"),
                       text.word_count("abstract").alias("words"))
@@ -233,7 +233,7 @@ def version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days between first submission and a later version, per label."""
-    p = enriched_entries(spark, folder, ["published", "updated"])
+    p = enriched_entries(spark, folder, ["published", "updated"], only=["key", LABEL])
     staged = (p.where(fields.version_number("key") >= 2)
               .select("key", LABEL, "published", "updated").distinct()
               .select(LABEL, fields.iso_instant("published").alias("pub"), fields.iso_instant("updated").alias("upd"))
@@ -274,7 +274,7 @@ def top_authors_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyword_rows(spark: SparkSession, folder: str, extra: list[str]) -> DataFrame:
-    p = enriched_entries(spark, folder)
+    p = enriched_entries(spark, folder, only=["key", *extra, "keywords"])
     return p.select("key", *extra, F.explode("keywords").alias("keyword"))
 
 

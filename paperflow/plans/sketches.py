@@ -30,7 +30,7 @@ def approx_distinct_authors_per_category(spark: SparkSession, folder: str) -> Da
     a = _author_rows(spark, folder, with_label=True)
     sketches = a.groupBy(LABEL).agg(F.hll_sketch_agg("author", HLL_LG_K).alias("sketch"))
     estimates = sketches.select(LABEL, F.hll_sketch_estimate("sketch").cast("double").alias("authors_estimate"))
-    papers = _distinct_keys(enriched_entries(spark, folder), [LABEL])
+    papers = _distinct_keys(enriched_entries(spark, folder, only=["key", LABEL]), [LABEL])
     return estimates.join(papers, LABEL, "full_outer").select(
         LABEL, F.coalesce("authors_estimate", F.lit(0.0)).alias("authors_estimate"),
         F.coalesce("papers", F.lit(0)).cast("bigint").alias("papers"))
@@ -38,7 +38,7 @@ def approx_distinct_authors_per_category(spark: SparkSession, folder: str) -> Da
 
 def approx_page_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile of positive page counts per label."""
-    p = (enriched_entries(spark, folder).where(F.col("page_num") > 0)
+    p = (enriched_entries(spark, folder, only=["key", LABEL, "page_num"]).where(F.col("page_num") > 0)
          .select("key", LABEL, "page_num").distinct())
     q = p.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("n"),
@@ -49,7 +49,7 @@ def approx_page_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_keywords(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The ``k`` keywords held by most distinct papers, with their paper counts."""
-    p = enriched_entries(spark, folder).select("key", F.explode("keywords").alias("keyword"))
+    p = enriched_entries(spark, folder, only=["key", "keywords"]).select("key", F.explode("keywords").alias("keyword"))
     counts = _distinct_keys(p, ["keyword"])
     return (counts.orderBy(F.desc("papers"), F.asc("keyword")).limit(k)
             .select("keyword", F.col("papers").cast("bigint").alias("estimate")))

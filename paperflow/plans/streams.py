@@ -106,11 +106,14 @@ def late_row_report(spark: SparkSession, landing: str, out: str) -> DataFrame:
 
 
 def processing_time_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Live messages per 10-second window of processing time and label, complete output."""
-    rows = jobs.watermarked(jobs.message_stream(spark, folder), jobs.COUNT_DELAY) \
-        .dropDuplicatesWithinWatermark(msg.IDENTITY)
-    stamped = rows.withColumn("processed_at", F.current_timestamp())
-    counts = windows.window_counts(stamped, time_col="processed_at")
+    """Live messages per 10-second window of processing time and label, complete output.
+
+    The watermark is on the processing time, which never runs backwards, so no message is
+    late, whatever its own timestamp says.
+    """
+    stamped = jobs.message_stream(spark, folder).withColumn("processed_at", F.current_timestamp())
+    rows = stamped.withWatermark("processed_at", jobs.COUNT_DELAY).dropDuplicatesWithinWatermark(msg.IDENTITY)
+    counts = windows.window_counts(rows, time_col="processed_at")
     base = run_folder(spark, "processing_time_counts")
 
     def replace(batch: DataFrame, batch_id: int) -> None:
@@ -154,11 +157,8 @@ def run_dedup(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if batch_id == 0:
         return None
-    try:
-        done = spark.read.parquet(path)
-    except Exception:
-        return None
-    return done.where(F.col("batch_id") < batch_id)
+    done = tables.read_if_present(spark, path, "key string, batch_id long")
+    return None if done is None else done.where(F.col("batch_id") < batch_id)
 
 
 # --- CSV export ------------------------------------------------------------------------
@@ -170,6 +170,10 @@ CSV_SCHEMA = T.StructType([
     T.StructField("count", T.LongType()),
 ])
 
+# Labels come back as they were: padded, empty, null, quoted or with line breaks.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": "\\N", "escape": '"'}
+
 
 def run_csv_export(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Export each non-empty micro-batch of the window counts as a numbered CSV folder.
@@ -180,9 +184,15 @@ def run_csv_export(spark: SparkSession, folder: str, out: str) -> DataFrame:
     counts = jobs.count_metric(jobs.message_stream(spark, folder))
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        log = _export_log(spark, f"{out}/log")
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = tables.read_if_present(spark, f"{out}/log", "batch_id long, number int")
         mine = log.where(F.col("batch_id") == batch_id).select("number").collect() if log is not None else []
         if mine:
             number = mine[0][0]
@@ -190,24 +200,17 @@ def run_csv_export(spark: SparkSession, folder: str, out: str) -> DataFrame:
             before = log.where(F.col("batch_id") < batch_id).count() if log is not None else 0
             number = before + 1
         batch.select("window_start", "window_end", LABEL, "count").write.mode("overwrite") \
-            .option("header", True).csv(f"{out}/export_{number}")
+            .options(**CSV_OPTIONS).csv(f"{out}/export_{number}")
         spark.createDataFrame([(batch_id, number)], "batch_id long, number int") \
             .write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
 
     jobs.await_all([jobs.start_foreach(counts, export, f"{out}/checkpoint")])
-    exported = (spark.read.schema(CSV_SCHEMA).option("header", True).csv(f"{out}/export_*")
+    exported = (spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).option("multiLine", True).csv(f"{out}/export_*")
                 .withColumn("batch_number",
                             F.regexp_extract(F.col("_metadata.file_path"), r"export_([0-9]+)/", 1).cast("int")))
     return exported.select("window_start", "window_end", LABEL, "count", "batch_number")
 
 
-def _export_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def csv_export_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported CSV row of the streaming window counts with its export number."""
     return run_csv_export(spark, folder, run_folder(spark, "csv_export_batches"))
@@ -216,7 +219,7 @@ def csv_export_batches(spark: SparkSession, folder: str) -> DataFrame:
 # --- feeds as streams ------------------------------------------------------------------
 
 def page_stream(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    pages = tables.stream_table(spark, folder, "feed_pages", FEED_PAGE_SCHEMA, max_files_per_trigger=1)
+    pages = tables.stream_table(spark, folder, "feed_pages", FEED_PAGE_SCHEMA)
     if feed:
         pages = pages.where(F.col("feed") == feed)
     return feeds.parse_pages(pages)

@@ -39,6 +39,8 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     text is parsed once; each member's JSON type is read once and drives both its
     value and the mistyped-member flag.
     """
+    # Sessions that were not built by this package may still refuse repeated member names.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = keep if keep is not None else IDENTITY + ["timestamp"]
     texts = messages.select(*keep, raw_text("value").alias("raw"))
     # The parse and the member types come out of one-row generators.  Filters on the

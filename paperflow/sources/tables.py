@@ -6,6 +6,7 @@ columns a job needs so that the Parquet scan prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,26 +47,30 @@ def stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_words", ["word"])
 
 
-def stream_files(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``pattern``, read as a file stream.
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is nothing at that path.
 
-    Each file is read once; the query's checkpoint remembers which files were done.
+    Any other failure is raised: a table that cannot be read just now is not an empty one.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed files ``<name>*.parquet`` of ``folder`` read as a file stream.
+    """A landed table read as a file stream, be it one file or a folder of part files.
 
-    New files that a landing adds under that name pattern (``messages-0002.parquet``)
-    are picked up by the next micro-batch.
+    New files or folders that a landing adds as ``<name>*.parquet`` are picked up by the
+    next micro-batch.  Each file is read once; the query's checkpoint remembers which.
     """
-    return stream_files(spark, folder, schema, f"{name}*.parquet", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -30,10 +30,9 @@ def spark():
     session = build_session("local[8]", "paperflow-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="paperflow-ckpt-", dir="/tmp"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paperflow-ckpt-", dir="/tmp"))
     yield session
 
 
