@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperflow.functions import codec
+from paperflow.functions import codec, fields
 from paperflow.functions.fields import epoch_floor
 from paperflow.functions.digest import row_digest
 from paperflow.operators import upsert, windows
@@ -399,3 +399,45 @@ SELECT _id, main_category, new_main AS human_readable_main_category,
        NOT (new_main IS NOT DISTINCT FROM old_main AND new_labels IS NOT DISTINCT FROM old_labels) AS changed
 FROM r
 """
+
+
+# --- effect of the next taxonomy -------------------------------------------------------
+
+def label_rename_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per code whose label changes with the next taxonomy version, the stored papers that change.
+
+    Codes that only one version has are included.  Papers are counted by main category, by
+    category list, and by either; digit-led codes never label a list, and a main category
+    without a label counts as 'Other' in both versions.
+    """
+    old = tables.taxonomy(spark, folder).select("code", F.col("label").alias("old_label"))
+    new = tables.read_table(spark, folder, "taxonomy_next", ["code", "label"]).select("code", F.col("label").alias("new_label"))
+    changed = old.join(new, "code", "full_outer").where(~F.col("old_label").eqNullSafe(F.col("new_label")))
+    store = tables.paper_store(spark, folder, ["main_category", "categories"])
+    listed = F.coalesce("categories", F.array().cast("array<string>"))
+    codes = store.select("main_category", listed.alias("listed"), F.explode(
+        F.array_distinct(F.array_append(listed, F.col("main_category")))).alias("code")).where(F.col("code").isNotNull())
+    main = F.coalesce(F.col("code") == F.col("main_category"), F.lit(False))
+    in_list = F.coalesce(F.array_contains("listed", F.col("code")), F.lit(False)) & ~fields.starts_with_digit(F.col("code"))
+    used = codes.groupBy("code").agg(F.count_if(main).alias("main"), F.count_if(in_list).alias("listed"),
+                                     F.count_if(main | in_list).alias("either"))
+    relabelled = F.coalesce("old_label", F.lit("Other")) != F.coalesce("new_label", F.lit("Other"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return changed.join(used, "code", "left").select(
+        "code", "old_label", "new_label", n(F.when(relabelled, F.col("main"))).alias("main_papers"), n(F.col("listed")).alias("list_papers"),
+        n(F.when(relabelled, F.col("either")).otherwise(F.col("listed"))).alias("papers"))
+
+
+LABEL_RENAME_IMPACT_SQL = """
+WITH changed AS (
+  SELECT coalesce(o.code, n.code) AS code, o.label AS old_label, n.label AS new_label
+  FROM taxonomy o FULL JOIN taxonomy_next n ON o.code = n.code WHERE o.label IS DISTINCT FROM n.label),
+hits AS (
+  SELECT c.code, p._id,
+         p.main_category IS NOT DISTINCT FROM c.code AND coalesce(old_label, 'Other') <> coalesce(new_label, 'Other') AS main,
+         coalesce(list_contains(p.categories, c.code), false) AND NOT regexp_matches(c.code, '^[0-9]') AS listed
+  FROM changed c CROSS JOIN paper_store p)
+SELECT c.code, old_label, new_label, count(*) FILTER (main) AS main_papers, count(*) FILTER (listed) AS list_papers,
+       count(*) FILTER (main OR listed) AS papers
+FROM changed c LEFT JOIN hits USING (code) GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from paperflow.plans import messages as q
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (q.label_rename_impact, q.LABEL_RENAME_IMPACT_SQL),
     (q.message_decode, q.MESSAGE_DECODE_SQL),
     (q.message_rejects, q.MESSAGE_REJECTS_SQL),
     (q.message_resends, q.MESSAGE_RESENDS_SQL),
