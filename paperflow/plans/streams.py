@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import Window
+from pyspark.sql.streaming import StreamingQuery
 
 from paperflow.operators import upsert, windows
 from paperflow.plans.feeds import to_messages
 from paperflow.plans.common import load_stop_words, load_taxonomy
-from paperflow.operators.enrich import enrich
+from paperflow.plans.messages import DECODED_MESSAGES_CTE, LIVE_DECODED_CTE, decoded_messages
+from paperflow.operators.enrich import StopWords, Taxonomy, enrich
 from paperflow.schemas import FEED_PAGE_SCHEMA, MESSAGE_SCHEMA, STORE_COLUMNS
 from paperflow.session import run_folder
 from paperflow.sources import feeds
@@ -58,17 +61,21 @@ def approx_distinct_papers_per_window(spark: SparkSession, folder: str) -> DataF
 
 def run_live_metrics(spark: SparkSession, folder: str, out: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live metrics job: two independent watermarked aggregations over one source definition.
+    """Live metrics job over the landed topic, to the end of the available input."""
+    raw = tables.stream_table(spark, folder, "messages", MESSAGE_SCHEMA, max_files_per_trigger)
+    jobs.await_all(start_live_metrics(raw, out))
+    return read_metrics(spark, out)
+
+
+def start_live_metrics(messages: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start two independent watermarked aggregations over a stream with a broker's columns.
 
-    Counts go to ``out/counts`` and averages to ``out/averages``, each with its own
-    checkpoint; a failure of either stops the job.  Returns both tables read as one.
+    Counts go to ``out/counts`` and averages to ``out/averages``, each with its own checkpoint.
+    ``jobs.await_all`` on the result stops both when either fails.
     """
-    counts = jobs.count_metric(jobs.message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
-    averages = jobs.average_metric(jobs.message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
-    q1 = jobs.start_to_files(counts, f"{out}/counts", f"{out}/checkpoints/counts", name=None)
-    q2 = jobs.start_to_files(averages, f"{out}/averages", f"{out}/checkpoints/averages", name=None)
-    jobs.await_all([q1, q2])
-    return read_metrics(spark, out)
+    live = jobs.accepted_stream(messages)
+    return [jobs.start_to_files(jobs.count_metric(live), f"{out}/counts", f"{out}/checkpoints/counts", trigger=trigger),
+            jobs.start_to_files(jobs.average_metric(live), f"{out}/averages", f"{out}/checkpoints/averages", trigger=trigger)]
 
 
 def read_metrics(spark: SparkSession, out: str) -> DataFrame:
@@ -254,6 +261,59 @@ def live_pages_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     return run_live_pages(spark, folder, run_folder(spark, "live_pages_to_topic"))
 
 
+def run_live_feed(pages: DataFrame, taxonomy: Taxonomy, stop_words: StopWords, out: str,
+                  trigger: dict | None = None) -> DataFrame:
+    """The whole live flow in one job: pages to messages to windowed metrics.
+
+    ``pages`` is a stream of landed feed pages.  Rejected pages go to ``out/rejects`` and messages to
+    ``out/topic``, stamped with the fetch of their page.  The metrics read the messages from there.
+    The file sink shows a micro-batch as a whole or not at all, so no message of a page comes late.
+    """
+    spark = pages.sparkSession
+    parsed = feeds.parse_pages(pages.where(F.col("feed") == "live"))
+    place = ["page_id", "position", "fetched_at"]
+    papers = enrich(feeds.as_entries(feeds.expand(parsed, ["fetched_at"])), taxonomy, stop_words, place)
+    # An offset that tells the entries of all pages apart: the page, then the place in it.
+    offset = F.shiftleft("page_id", 24) + F.col("position")
+    topic = to_messages(papers, place).select(
+        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(msg.LIVE_TOPIC).alias("topic"),
+        F.lit(0).alias("partition"), offset.alias("offset"), F.col("fetched_at").alias("timestamp"), F.lit(0).alias("timestampType"))
+    publishing = [jobs.start_to_files(feeds.rejected(parsed), f"{out}/rejects", f"{out}/checkpoints/rejects", trigger=trigger),
+                  jobs.start_to_files(topic, f"{out}/topic", f"{out}/checkpoints/topic", trigger=trigger)]
+    for query in publishing:
+        query.processAllAvailable()
+    published = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{out}/topic")
+    jobs.await_all([*publishing, *start_live_metrics(published, out, trigger)])
+    return read_metrics(spark, out)
+
+
+def live_feed_to_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per window and subject of all landed live pages, published and consumed again."""
+    return run_live_feed(tables.stream_table(spark, folder, "feed_pages", FEED_PAGE_SCHEMA), load_taxonomy(spark, folder),
+                         load_stop_words(spark, folder), run_folder(spark, "live_feed_to_metrics"))
+
+
+# --- trends ----------------------------------------------------------------------------
+
+def keyword_papers(decoded: DataFrame) -> DataFrame:
+    """(keyword, key) of every keyword of every message."""
+    return decoded.select("key", F.explode("keywords").alias("keyword")).where(F.col("keyword").isNotNull())
+
+
+def trending_keywords(spark: SparkSession, folder: str, top: int = 50) -> DataFrame:
+    """The keywords that live papers carry most often compared with the backfill history."""
+    def papers(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.distinct().groupBy("keyword").agg(F.count(F.lit(1)).alias(name))
+
+    live = _run_to_files(spark, keyword_papers(jobs.message_stream(spark, folder)), "trending_keywords")
+    history = keyword_papers(msg.accepted(decoded_messages(spark, folder, msg.BACKFILL_TOPIC, dedup=False)))
+    counted = papers(live, "live_papers").join(papers(history, "history_papers"), "keyword", "left").select(
+        "keyword", "live_papers", F.coalesce("history_papers", F.lit(0)).cast("bigint").alias("history_papers"))
+    order = [F.desc("growth"), F.desc("live_papers"), F.asc("keyword")]
+    best = counted.withColumn("growth", F.col("live_papers") / (F.col("history_papers") + 1)).orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *best.columns)
+
+
 # --- paper store from the topic --------------------------------------------------------
 
 def run_store_load(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -306,7 +366,6 @@ def topic_to_paper_store(spark: SparkSession, folder: str) -> DataFrame:
 # watermark has closed: window_end at most the greatest counted timestamp minus the delay.
 
 def _live_cte() -> str:
-    from paperflow.plans.messages import LIVE_DECODED_CTE
     return f"WITH {LIVE_DECODED_CTE}, live AS (SELECT * FROM decoded WHERE reason IS NULL)"
 
 
@@ -358,3 +417,14 @@ SELECT key, arg_min(partition, (timestamp, partition)) AS partition,
        arg_min("offset", (timestamp, partition)) AS "offset", min(timestamp) AS timestamp
 FROM p GROUP BY key
 """
+
+TRENDING_KEYWORDS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+k AS (SELECT DISTINCT topic, key, unnest(keywords) AS keyword FROM decoded WHERE reason IS NULL),
+n AS (SELECT keyword, count(*) FILTER (WHERE topic = 'paper-live') AS live_papers,
+             count(*) FILTER (WHERE topic = 'paper-backfill') AS history_papers
+      FROM k WHERE keyword IS NOT NULL GROUP BY keyword),
+g AS (SELECT *, live_papers / (history_papers + 1) AS growth FROM n WHERE live_papers > 0)
+SELECT CAST(row_number() OVER (ORDER BY growth DESC, live_papers DESC, keyword) AS INTEGER) AS rank, *
+FROM g ORDER BY rank LIMIT 50
+"""

@@ -35,7 +35,11 @@ AVERAGE_DELAY = "15 seconds"
 def message_stream(spark: SparkSession, folder: str, topic: str | None = msg.LIVE_TOPIC,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic messages of ``folder`` as a stream, decoded; rejects left out."""
-    raw = tables.stream_table(spark, folder, "messages", MESSAGE_SCHEMA, max_files_per_trigger)
+    return accepted_stream(tables.stream_table(spark, folder, "messages", MESSAGE_SCHEMA, max_files_per_trigger), topic)
+
+
+def accepted_stream(raw: DataFrame, topic: str | None = msg.LIVE_TOPIC) -> DataFrame:
+    """A stream with a broker's columns, decoded; rejects left out."""
     if topic:
         raw = raw.where(F.col("topic") == topic)
     return msg.accepted(msg.decode(raw))
@@ -117,30 +121,31 @@ def approx_distinct_papers_metric(rows: DataFrame, delay: str = COUNT_DELAY, lg_
 
 # --- running ---------------------------------------------------------------------------
 
+# Runs a job to the end of the available input; other triggers keep it running until stopped.
+UNTIL_USED_UP = {"availableNow": True}
+
+
 def start_to_files(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                   trigger_once: bool = True, name: str | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Start ``df`` into a Parquet file sink with its own checkpoint."""
     w = df.writeStream.format("parquet").outputMode(mode).option("path", path).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return w.trigger(**(trigger or UNTIL_USED_UP)).start()
 
 
 def start_foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                  mode: str = "append", trigger_once: bool = True) -> StreamingQuery:
+                  mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     w = df.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint)
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return w.trigger(**(trigger or UNTIL_USED_UP)).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails, stop the others and raise its error."""
     try:
-        for q in queries:
-            q.awaitTermination()
+        running = queries
+        while running:  # in turns, so that a failure shows while others run on
+            running = [q for q in running if not q.awaitTermination(1)]
     except Exception:
         for q in queries:
             if q.isActive:
