@@ -3,6 +3,8 @@ a subject classifier for untagged entries, and unsupervised abstract topics."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -113,6 +115,41 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
                             F.lit(accuracy).cast("double").alias("held_out_accuracy"))
 
 
+def misfiled_papers(spark: SparkSession, folder: str, folds: int = 4) -> DataFrame:
+    """Papers with the subject that their words suggest beside the one they are filed under.
+
+    Papers are dealt into ``folds`` by a hash of their id without version, and each fold is judged
+    by a model of the others, so neither a paper's own tags nor those of its other versions
+    speak for it.  Where the others hold no subject at all, that of some other paper is suggested.
+    """
+    e = tables.spread(tables.read_table(spark, folder, "subject_entries", ["id", "title", "summary", "tags", "fetched_at"]))
+    staged = with_main_label(with_categories(e), load_taxonomy(spark, folder)).select(
+        fields.paper_key("id").alias("key"), F.col(LABEL), "fetched_at", F.concat_ws(" ", "title", "summary").alias("text"))
+    newest = F.struct(-F.unix_micros("fetched_at"), F.col(LABEL))
+    papers = (staged.groupBy("key").agg(F.min_by(F.struct(LABEL, "text"), newest).alias("r"))
+              .select("key", fields.base_id("key").alias("base"), f"r.{LABEL}", _words("r.text").alias("words"))
+              .withColumn("fold", F.pmod(F.xxhash64("base"), F.lit(folds)))).persist()
+    known = papers.where(F.col(LABEL) != "Other")
+    judged = []
+    for fold in range(folds):
+        train, mine = known.where(F.col("fold") != fold), papers.where(F.col("fold") == fold)
+        if train.isEmpty():
+            judged.append(mine.select("key", "base", LABEL, F.lit(None).cast("string").alias("found")))
+            continue
+        model = train_classifier(train)
+        to_label = IndexToString(inputCol="prediction", outputCol="found", labels=model.stages[0].labels)
+        judged.append(to_label.transform(PipelineModel(model.stages[1:]).transform(mine)).select("key", "base", LABEL, "found"))
+    ends = known.agg(F.min(F.struct("base", LABEL)).alias("low"), F.max(F.struct("base", LABEL)).alias("high")).first()
+    other = F.lit(None).cast("string")
+    if ends["low"]:
+        other = F.when(F.col("base") != ends["low"]["base"], ends["low"][LABEL]).when(
+            F.col("base") != ends["high"]["base"], ends["high"][LABEL])
+    suggested = reduce(DataFrame.unionByName, judged).withColumn("suggested_label", F.coalesce("found", other))
+    misfiled = (F.col(LABEL) != "Other") & (F.col("suggested_label") != F.col(LABEL))
+    return suggested.select("key", F.col(LABEL).alias("listed_label"), "suggested_label",
+                            F.coalesce(misfiled, F.lit(False)).alias("misfiled"))
+
+
 def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms: int = 10) -> DataFrame:
     """Unlabelled topics of the abstracts: top words of each topic and its papers.
 
