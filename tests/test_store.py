@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paperflow.operators import windows
@@ -12,8 +15,9 @@ from paperflow.plans import feeds as feed_plans
 from paperflow.plans import store as q
 from paperflow.plans import streams
 from paperflow.plans.common import load_stop_words, load_taxonomy
-from paperflow.schemas import MESSAGE_SCHEMA, PAPER_COLUMNS, STORE_COLUMNS
+from paperflow.schemas import FEED_PAGE_SCHEMA, MESSAGE_SCHEMA, PAPER_COLUMNS, STORE_COLUMNS
 from paperflow.sources import feeds, tables
+from paperflow.streaming import jobs
 from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
@@ -72,3 +76,47 @@ def test_live_flow_equals_batch_windows(spark, sf001):
                                  closed(windows.window_avg_pages, rows.where("page_num > 0"), 15))
     got = streams.live_feed_to_metrics(spark, sf001)
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns) and got.count() > 0
+
+
+def run_until_read(spark, queries, job, *args):
+    """Result of a job that runs on, stopped after its ``queries`` streams have read everything."""
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(job, *args, {"processingTime": "1 second"})
+        while len(spark.streams.active) < queries and not result.done():
+            time.sleep(0.2)
+        active = spark.streams.active
+        for query in active:
+            query.processAllAvailable()
+        for query in active:
+            query.stop()
+        return result.result()
+
+
+def test_store_job_runs_until_stopped(spark, odd):
+    out = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    source = tables.stream_table(spark, odd, "messages", MESSAGE_SCHEMA)
+    store = run_until_read(spark, 1, q.run_store_table, source, tables.paper_store(spark, odd), out)
+    assert_same(store, duck(odd), q.CONTINUOUS_STORE_LOAD_SQL)
+
+
+def test_live_flow_runs_until_stopped(spark, sf001):
+    out = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    pages = tables.stream_table(spark, sf001, "feed_pages", FEED_PAGE_SCHEMA)
+    got = run_until_read(spark, 4, streams.run_live_feed, pages, load_taxonomy(spark, sf001), load_stop_words(spark, sf001), out)
+    want = streams.live_feed_to_metrics(spark, sf001)
+    assert spark_rows(got, got.columns) == spark_rows(want, got.columns) and got.count() > 0
+
+
+def test_failure_of_one_stream_stops_the_others(spark, odd):
+    out = tempfile.mkdtemp(prefix="fail-", dir="/tmp")
+    source = tables.stream_table(spark, odd, "messages", MESSAGE_SCHEMA)
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure")
+
+    on = {"processingTime": "1 second"}
+    queries = [jobs.start_to_files(source, f"{out}/good", f"{out}/c1", trigger=on),
+               jobs.start_foreach(source, fail, f"{out}/c2", trigger=on)]
+    with pytest.raises(StreamingQueryException):
+        jobs.await_all(queries)
+    assert not any(query.isActive for query in queries)
