@@ -106,10 +106,11 @@ class TemplateAutomaton:
 
 def places(joined: bytes, phrase: bytes) -> Iterator[int]:
     """Word numbers at which ``phrase`` stands; both have a space before, between and after words."""
-    at = joined.find(phrase)
+    word, last, at = 0, 0, joined.find(phrase)
     while at >= 0:
-        yield joined.count(b" ", 0, at)
-        at = joined.find(phrase, at + 1)
+        word += joined.count(b" ", last, at)
+        yield word
+        last, at = at, joined.find(phrase, at + 1)
 
 
 class LicenseScanner:
