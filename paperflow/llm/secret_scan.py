@@ -30,8 +30,9 @@ _names = ("password", "passwd", "secret", "token", "api")
 _access = re.compile(r"AKIA[A-Z0-9]+")
 _hex = re.compile(r"[0-9a-f]{24,}")
 _hex_bytes = bytes(120 if chr(b) in "0123456789abcdefABCDEF" else 32 for b in range(256))
-# A DER sequence starts with byte 0x30, which is M in base64; line breaks and escaped ones may fold a key.
-_base64_key = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{15,}(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+)*={0,2}")
+# A DER sequence starts with byte 0x30, which is M in base64; line breaks and escaped ones may fold a key
+# and stand before it.
+_base64_key = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))M[A-Za-z0-9+/]{15,}(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+)*={0,2}")
 _hex_key = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){20,}")
 _openssh = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+)*={0,2}")
 _token = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
