@@ -35,21 +35,23 @@ IDENTITY_TERMS = (
 MAX_TRAINING_TEXTS = 20_000
 MAX_FEATURES = 500
 STEM_LETTERS = 4
+# Numbers of different words with one beginning that the model tells apart.
+STEM_WORDS = (1, 2, 3, 5)
 # Strengths of the penalties on score changes after a swap, on large weights and on the number of features.
-SWAP_PENALTY, L2_PENALTY, L1_PENALTY = 5.0, 1e-4, 2e-5
-ROUNDS = 400
+SWAP_PENALTY, L2_PENALTY, L1_PENALTY = 5.0, 2e-5, 5e-5
+ROUNDS = 1500
 TOXIC_SCORE = 0.7
 
 _word = re.compile(r"[^\W\d_]+")
 
 
 def features(text: str | None) -> set[str]:
-    """What the model sees of a text: its lower-case words, the beginnings of longer words
-    (``stem*``), and beginnings that two or more different words share (``stem**``).
+    """What the model sees of a text: its lower-case words, and the beginnings of longer words with
+    the number of different words that share them at least (``stem*1``, ``stem*2`` ...).
     Beginnings let the model know inflected and compound forms.  Null counts as empty."""
     words = set(_word.findall((text or "").lower()))
     stems = Counter(w[:STEM_LETTERS] for w in words if len(w) > STEM_LETTERS)
-    return words.union((f"{s}*" for s in stems), (f"{s}**" for s, n in stems.items() if n > 1))
+    return words.union(f"{s}*{least}" for s, n in stems.items() for least in STEM_WORDS if n >= least)
 
 
 @dataclass(frozen=True)
