@@ -13,10 +13,12 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,13 @@ RAW = ("script", "style", "noscript", "template", "iframe", "svg", "textarea", "
 # Elements that never hold main text.
 CHROME = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "object", "audio", "video", "canvas"}
 CHROME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "menu", "menubar", "dialog", "alert", "form"}
-# Class and id words of page parts around the main text.
+# Class and id words of page parts around the main text; "has-sidebar" and the like only speak of them.
 CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu\w*|nav\w*|breadcrumbs?|cookies?|consent|notices?|gdpr|"
+    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?<!overflow-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu\w*|nav\w*|breadcrumbs?|cookies?|consent|notices?|gdpr|"
     r"popup|modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommended|comments?|replies|disqus|"
-    r"footer|header|masthead|toolbar|widget|pagination|pager|skip|hidden)(?:$|[\s_-])", re.I)
+    r"footer|masthead|toolbar|widget|pagination|pager|skip|hidden)(?:$|[\s_-])", re.I)
+# Headers belong to the page, unless they are those of the article itself.
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 # Elements that begin a new block of text.
 BLOCKS = {
     "html", "body", "main", "article", "section", "header", "hgroup", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol",
@@ -53,23 +57,32 @@ CONTAINERS = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 _markup = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>%s)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
     r"<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>" % "|".join(RAW), re.I | re.S)
-_attribute = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_attribute = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 @dataclass
 class Node:
-    """A block element with its path from the root and the pieces of text and elements in it."""
+    """A block element with the pieces of text and elements in it.
+
+    ``path`` is a hash of the tags and classes from the root down to it, so it stays small at any depth.
+    """
 
     tag: str
-    path: str
+    path: int
     chrome: bool
     parts: list[str | Node] = field(default_factory=list)
 
 
 def parse(page: str | None) -> Node:
     """The tree of block elements of a page.  Inline elements leave their text in their block."""
-    root = Node("", "", False)
+    root = Node("", 0, False)
     stack, at, page = [root], 0, page or ""
+    opened: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(n.tag for n in stack[depth:])
+        del stack[depth:]
+
     for found in _markup.finditer(page):
         if found.start() > at:
             stack[-1].parts.append(page[at:found.start()])
@@ -80,17 +93,15 @@ def parse(page: str | None) -> Node:
         if tag not in BLOCKS:
             continue
         if found["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
             continue
-        if len(stack) > 1 and stack[-1].tag == "p":  # a paragraph holds no blocks
-            stack.pop()
+        if stack[-1].tag == "p":  # a paragraph holds no blocks
+            close(-1)
         closes = CLOSED_BY.get(tag, ())
         for depth in range(len(stack) - 1, 0, -1) if closes else ():
             if stack[depth].tag in closes:
-                del stack[depth:]
+                close(depth)
                 break
             if stack[depth].tag in CONTAINERS:
                 break
@@ -98,18 +109,21 @@ def parse(page: str | None) -> Node:
         label = " ".join((names.get("class", ""), names.get("id", ""))).strip()
         chrome = (tag in CHROME or names.get("role", "").lower() in CHROME_ROLES or "hidden" in names
                   or names.get("aria-hidden") == "true" or tag not in ("html", "body", "main") and bool(CHROME_NAMES.search(label))
-                  or tag == "header" and not any(n.tag in ("article", "main") for n in stack))
+                  or not opened["article"] and not opened["main"] and (
+                      tag == "header" or tag not in ("html", "body", "main", "article") and bool(HEADER_NAMES.search(label))))
         kind = re.sub(r"\d+", "0", names.get("class", "")).strip().replace(" ", ".")
-        node = Node(tag, f"{stack[-1].path}/{tag}" + (f".{kind}" if kind else ""), chrome)
+        path = xxhash.xxh64_intdigest(f"{tag}.{kind}".encode("utf-8", "surrogatepass"), stack[-1].path) >> 1
+        node = Node(tag, path, chrome)
         stack[-1].parts.append(node)
         if tag not in VOID:
             stack.append(node)
+            opened[tag] += 1
     # A tag that is cut off at the end of the page is no text.
     stack[-1].parts.append(re.sub(r"<[A-Za-z/!][^>]*\Z", "", page[at:]))
     return root
 
 
-def texts(node: Node, removed: frozenset[str] = frozenset()) -> list[str]:
+def texts(node: Node, removed: frozenset[int] = frozenset()) -> list[str]:
     """Text blocks below a node in page order, without page chrome and removed branches."""
     blocks, run = [], []
 
@@ -118,52 +132,60 @@ def texts(node: Node, removed: frozenset[str] = frozenset()) -> list[str]:
             blocks.append(text)
         run.clear()
 
-    for part in node.parts:
+    # Pages may nest elements deeper than functions can call themselves.
+    opened = [iter(node.parts)]
+    while opened:
+        part = next(opened[-1], None)
         if isinstance(part, str):
             run.append(part)
-        else:
-            end()
-            if not part.chrome and part.path not in removed:
-                blocks += texts(part, removed)
-    end()
+            continue
+        end()
+        if part is None:
+            opened.pop()
+        elif not part.chrome and part.path not in removed:
+            opened.append(iter(part.parts))
     return blocks
 
 
-def main_text(page: str | None, removed: frozenset[str] = frozenset()) -> str:
-    """The article of a page, one block a line; the whole body if no element is marked as one."""
-    def articles(node: Node) -> Iterator[Node]:
-        for part in node.parts:
-            if isinstance(part, Node) and not part.chrome:
-                if part.tag in ("article", "main"):
-                    yield part
-                else:
-                    yield from articles(part)
+def shown_below(node: Node) -> list[Node]:
+    """The elements directly in a node that are no page chrome."""
+    return [p for p in node.parts if isinstance(p, Node) and not p.chrome]
+
 
+def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
+    """The article of a page, one block a line; the whole body if no element is marked as one."""
     root = parse(page)
-    found = [b for a in articles(root) for b in texts(a, removed)]
+    found, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        if node.tag in ("article", "main"):
+            found += texts(node, removed)
+        else:
+            waiting += reversed(shown_below(node))
     return "\n".join(found or texts(root, removed))
 
 
-def style_rows(page: str | None) -> list[tuple[str, int, int]]:
+def style_rows(page: str | None) -> list[tuple[int, int, int]]:
     """(path, presentation, content) of every block path of a page, the latter two as checksums.
-    Elements on one path count as one node.  The root, path "", stands for the whole page."""
-    shown: dict[str, list[int]] = {}
-
-    def walk(node: Node) -> tuple[int, int]:
+    Elements on one path count as one node.  The root, path 0, stands for the whole page."""
+    nodes = [parse(page)]
+    for node in nodes:  # grows on the way: parents come before what is in them
+        nodes += shown_below(node)
+    sums: dict[int, tuple[int, int]] = {}
+    shown: dict[int, tuple[int, int]] = {}
+    for node in reversed(nodes):
         style = content = 0
         for part in node.parts:
             if isinstance(part, str):
                 if part := part.strip():
                     content = zlib.crc32(part.encode("utf-8", "surrogatepass"), content)
             elif not part.chrome:
-                below = walk(part)
+                below = sums[id(part)]
                 style = zlib.crc32(f"{part.tag}{below[0]}".encode(), style)
                 content = zlib.crc32(str(below[1]).encode(), content)
-        both = shown.setdefault(node.path, [0, 0])
-        both[0], both[1] = zlib.crc32(str(style).encode(), both[0]), zlib.crc32(str(content).encode(), both[1])
-        return style, content
-
-    walk(parse(page))
+        sums[id(node)] = style, content
+        before = shown.get(node.path, (0, 0))
+        shown[node.path] = zlib.crc32(str(style).encode(), before[0]), zlib.crc32(str(content).encode(), before[1])
     return [(path, *both) for path, both in shown.items()]
 
 
@@ -179,15 +201,15 @@ def low_importance(pages: DataFrame) -> DataFrame:
             rows = [(site, *row) for site, page in zip(frame["host"], frame["html"], strict=True) for row in style_rows(page)]
             yield pd.DataFrame(rows, columns=["host", "path", "style", "content"])
 
-    nodes = pages.select("host", "html").mapInPandas(run, "host string, path string, style long, content long")
+    nodes = pages.select("host", "html").mapInPandas(run, "host string, path long, style long, content long")
     # Counting each value first keeps large hosts apart over many tasks.
     kinds = nodes.select("host", "path", F.explode(F.create_map(F.lit("style"), "style", F.lit("content"), "content")).alias("kind", "value"))
     counts = kinds.groupBy("host", "path", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
     entropy = counts.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
     tree = entropy.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("entropy"))
-    whole = tree.where("path = ''").select("host", F.col("entropy").alias("all"))
-    low = tree.where((F.col("path") != "") & (F.col("pages") >= MIN_PAGES)).join(whole, "host").where(
+    whole = tree.where("path = 0").select("host", F.col("entropy").alias("all"))
+    low = tree.where((F.col("path") != 0) & (F.col("pages") >= MIN_PAGES)).join(whole, "host").where(
         F.col("entropy") < MIN_IMPORTANCE * F.col("all"))
     return low.groupBy("host").agg(F.collect_set("path").alias("removed"))
 

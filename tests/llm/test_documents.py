@@ -209,6 +209,8 @@ def test_secrets():
     found = [(kind, text[a:b]) for kind, a, b in secret_scan.find_secrets(text)]
     assert found == [("assign", "Password: hunter22"), ("private_key", base64.b64encode(key).decode()), ("signed_token", token),
                      ("access", "AKIA" + "Q" * 16), ("hex", "0f" * 12), ("hex", key.hex()), ("private_key", key.hex())]
+    escaped = "-----BEGIN PRIVATE KEY-----\\n" + base64.b64encode(key).decode() + "\\n-----END PRIVATE KEY-----"
+    assert [kind for kind, _, _ in secret_scan.find_secrets(escaped)] == ["private_key"]
     assert not secret_scan.is_private_key(key[:-1]) and not secret_scan.is_signed_token("eyJhIjoxfQ.eyJhIjoxfQ.x")
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == []
 
@@ -222,6 +224,8 @@ def test_license_templates():
     assert labels("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License") == {("template", "cc-by-nc")}
     assert scanner.find("Used UNDER the MIT-License, under the mit license")[1] == [("phrase", "mit", 1, 5), ("phrase", "mit", 5, 9)]
     assert scanner.find(None) == (0, [])
+    often = "under the mit license " * 50_000
+    assert [start for _, _, start, _ in scanner.find(often)[1]] == list(range(0, 200_000, 4))
 
 
 def test_scans_keep_every_row(spark):

@@ -53,6 +53,19 @@ def test_main_text():
     assert html_extraction.main_text(None) == html_extraction.main_text("") == html_extraction.main_text("<nav>a</nav>") == ""
 
 
+def test_names_and_attributes_that_only_look_like_chrome():
+    assert html_extraction.main_text('<div style="overflow:hidden" title="menu hidden" data-id="nav">a</div>') == "a"
+    assert html_extraction.main_text('<div class="page has-sidebar overflow-hidden"><p>a</p><div class="sidebar">b</div></div>') == "a"
+    assert html_extraction.main_text('<div class="page-header">x</div><article><div class="post-header">a</div>b</article>') == "a\nb"
+    assert html_extraction.main_text("<div hidden>a</div><div HIDDEN=''>b</div><p>c") == "c"
+
+
+def test_deeply_nested_and_unbalanced_pages():
+    deep = "<div>" * 20_000 + "a" + "</section>" * 20_000 + "<p>b"
+    assert html_extraction.main_text(deep) == "a\nb"
+    assert len(html_extraction.style_rows(deep)) == 20_002
+
+
 def test_site_style_tree_removes_what_repeats(spark):
     pages = [(k, f"https://Site.example:80/{k}", PAGE.replace("Three", f"Three {k}").replace("One", f"One {k}")) for k in range(20)]
     others = [(100 + k, "https://copies.example/", PAGE) for k in range(20)]
