@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperflow.sources.tables import read_table, spread
@@ -208,9 +208,10 @@ def low_importance(pages: DataFrame) -> DataFrame:
     entropy = counts.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
     tree = entropy.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("entropy"))
-    whole = tree.where("path = 0").select("host", F.col("entropy").alias("all"))
-    low = tree.where((F.col("path") != 0) & (F.col("pages") >= MIN_PAGES)).join(whole, "host").where(
-        F.col("entropy") < MIN_IMPORTANCE * F.col("all"))
+    # A window instead of a join, so that every page is parsed once here.
+    whole = F.max(F.when(F.col("path") == 0, F.col("entropy"))).over(Window.partitionBy("host"))
+    low = tree.withColumn("all", whole).where(
+        (F.col("path") != 0) & (F.col("pages") >= MIN_PAGES) & (F.col("entropy") < MIN_IMPORTANCE * F.col("all")))
     return low.groupBy("host").agg(F.collect_set("path").alias("removed"))
 
 
