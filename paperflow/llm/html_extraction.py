@@ -3,8 +3,8 @@
 The pages of a host share a layout.  Their element trees are merged into one tree for the host,
 whose nodes are the paths of block elements.  Each node records how its presentation (the tags
 below it) and its content (the text below it) vary from page to page.  The entropy of either,
-relative to how much whole pages vary, is the node's importance: what repeats on page after page
-is layout, what differs is content.  Branches of low importance are removed from every page,
+relative to that of as many pages that all differ, is the node's importance: what repeats on page
+after page is layout, what differs is content.  Copies of a page count once.  Branches of low importance are removed from every page,
 together with the elements that HTML or common naming marks as menus, adverts and the like.
 """
 
@@ -17,16 +17,17 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperflow.sources.tables import read_table, spread
 
-# A branch goes when its importance is below this share of its host's page entropy ...
+# A branch goes when its importance (0 to 1) is below this ...
 MIN_IMPORTANCE = 0.2
-# ... and enough pages of the host have it to tell.
+# ... and enough different pages of the host have it to tell.
 MIN_PAGES = 8
 # Parts into which the pages of each host are dealt.
 SLICES = 64
@@ -198,20 +199,21 @@ def low_importance(pages: DataFrame) -> DataFrame:
     """(host, removed): paths of the host's style tree whose branches hold layout, not content."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(site, *row) for site, page in zip(frame["host"], frame["html"], strict=True) for row in style_rows(page)]
-            yield pd.DataFrame(rows, columns=["host", "path", "style", "content"])
-
-    nodes = pages.select("host", "html").mapInPandas(run, "host string, path long, style long, content long")
+            trees = [np.array(style_rows(page), np.int64) for page in frame["html"]]
+            yield pd.DataFrame({
+                "host": frame["host"], "page": [xxhash.xxh64_intdigest(t.tobytes()) >> 1 for t in trees],
+                **{name: [t[:, k] for t in trees] for k, name in enumerate(("path", "style", "content"))}})
+
+    trees = pages.select("host", "html").mapInPandas(
+        run, "host string, page long, path array<long>, style array<long>, content array<long>")
+    nodes = trees.dropDuplicates(["host", "page"]).select("host", F.inline(F.arrays_zip("path", "style", "content"))).where("path != 0")
     # Counting each value first keeps large hosts apart over many tasks.
     kinds = nodes.select("host", "path", F.explode(F.create_map(F.lit("style"), "style", F.lit("content"), "content")).alias("kind", "value"))
     counts = kinds.groupBy("host", "path", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
     entropy = counts.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
     tree = entropy.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("entropy"))
-    # A window instead of a join, so that every page is parsed once here.
-    whole = F.max(F.when(F.col("path") == 0, F.col("entropy"))).over(Window.partitionBy("host"))
-    low = tree.withColumn("all", whole).where(
-        (F.col("path") != 0) & (F.col("pages") >= MIN_PAGES) & (F.col("entropy") < MIN_IMPORTANCE * F.col("all")))
+    low = tree.where((F.col("pages") >= MIN_PAGES) & (F.col("entropy") < MIN_IMPORTANCE * F.log("pages")))
     return low.groupBy("host").agg(F.collect_set("path").alias("removed"))
 
 

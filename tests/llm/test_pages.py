@@ -75,3 +75,11 @@ def test_site_style_tree_removes_what_repeats(spark):
     assert rows[105] == html_extraction.main_text(PAGE)
     assert rows[None] == "" and rows[200] == "z" and len(rows) == 42
     assert html_extraction.extract(table(spark, pages).where("false")).count() == 0
+
+
+def test_text_that_always_differs_stays_however_many_copies_the_host_has(spark):
+    page = "<div class=bar>Site</div><p>text {0}</p>"
+    tables = [page.format(k) + f"<table><tr><td>row {k}</table>" for k in [*range(10), *[10] * 190]]
+    pages = [(k, "http://a/", html) for k, html in enumerate([*tables, *(page.format(k) for k in range(100, 300))])]
+    rows = {r.page_id: r.text for r in html_extraction.extract(table(spark, pages)).collect()}
+    assert [rows[k] for k in (0, 9, 150, 399)] == ["text 0\nrow 0", "text 9\nrow 9", "text 10\nrow 10", "text 299"]
