@@ -33,7 +33,7 @@ MIN_PAGES = 8
 SLICES = 64
 
 # Elements that hold text as it is, up to their end tag, none of it main text.
-RAW = ("script", "style", "noscript", "template", "iframe", "svg", "textarea", "title", "math")
+RAW = ("script", "style", "noscript", "template", "iframe", "svg", "textarea", "title")
 # Elements that never hold main text.
 CHROME = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "object", "audio", "video", "canvas"}
 CHROME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "menu", "menubar", "dialog", "alert", "form"}
@@ -55,8 +55,9 @@ VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "emb
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 
+# A drawing may end in its own tag.  The slash after an unquoted value belongs to the value.
 _markup = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>%s)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
+    r"<!--.*?(?:-->|\Z)|<svg(?:[\s/]+[^\s=>/]++(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+))?+)*+\s*/>|<(?P<raw>%s)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
     r"<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>" % "|".join(RAW), re.I | re.S)
 _attribute = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 

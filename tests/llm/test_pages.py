@@ -60,6 +60,12 @@ def test_names_and_attributes_that_only_look_like_chrome():
     assert html_extraction.main_text("<div hidden>a</div><div HIDDEN=''>b</div><p>c") == "c"
 
 
+def test_formulas_and_closed_drawings_keep_the_text():
+    assert html_extraction.main_text("<p>so <math display=block><mi>x</mi><mo>=</mo><mn>2</mn></math> holds<math/> here") == "so x=2 holds here"
+    for drawing in ("<svg/>", "<svg />", '<svg class="a>b" width = 5 hidden/>', "<SVG\nid='x' />", "<svg><path/><text>no</text></svg>", "<svg width=5/>no</svg>"):
+        assert html_extraction.main_text(f"<p>a{drawing}b<p>c<svg>no</svg>d") == "ab\ncd"
+
+
 def test_deeply_nested_and_unbalanced_pages():
     deep = "<div>" * 20_000 + "a" + "</section>" * 20_000 + "<p>b"
     assert html_extraction.main_text(deep) == "a\nb"
