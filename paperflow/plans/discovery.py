@@ -19,6 +19,7 @@ from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.operators.graph import components
 from paperflow.operators.similarity import near_duplicates
 from paperflow.plans.common import load_entries, load_stop_words, load_taxonomy
+from paperflow.session import ensure_reliable_checkpoints
 from paperflow.sources import tables
 
 LABEL = "human_readable_main_category"
@@ -75,13 +76,14 @@ def classifier_split(df: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFram
     return df.where(~held), df.where(held)
 
 
-def train_classifier(labelled: DataFrame) -> PipelineModel:
-    """Multinomial naive Bayes over hashed TF-IDF of title and abstract words."""
+def train_classifier(labelled: DataFrame, kind: str = "multinomial") -> PipelineModel:
+    """Naive Bayes over hashed TF-IDF of title and abstract words.  Kind ``complement`` judges a subject by the
+    papers of all others, which suits subjects with few papers."""
     stages = [
         StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType=kind, smoothing=1.0),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
@@ -122,13 +124,14 @@ def misfiled_papers(spark: SparkSession, folder: str, folds: int = 4) -> DataFra
     by a model of the others, so neither a paper's own tags nor those of its other versions
     speak for it.  Where the others hold no subject at all, that of some other paper is suggested.
     """
+    ensure_reliable_checkpoints(spark)
     e = tables.spread(tables.read_table(spark, folder, "subject_entries", ["id", "title", "summary", "tags", "fetched_at"]))
     staged = with_main_label(with_categories(e), load_taxonomy(spark, folder)).select(
         fields.paper_key("id").alias("key"), F.col(LABEL), "fetched_at", F.concat_ws(" ", "title", "summary").alias("text"))
     newest = F.struct(-F.unix_micros("fetched_at"), F.col(LABEL))
     papers = (staged.groupBy("key").agg(F.min_by(F.struct(LABEL, "text"), newest).alias("r"))
               .select("key", fields.base_id("key").alias("base"), f"r.{LABEL}", _words("r.text").alias("words"))
-              .withColumn("fold", F.pmod(F.xxhash64("base"), F.lit(folds)))).persist()
+              .withColumn("fold", F.pmod(F.xxhash64("base"), F.lit(folds)))).checkpoint()
     known = papers.where(F.col(LABEL) != "Other")
     judged = []
     for fold in range(folds):
@@ -136,7 +139,7 @@ def misfiled_papers(spark: SparkSession, folder: str, folds: int = 4) -> DataFra
         if train.isEmpty():
             judged.append(mine.select("key", "base", LABEL, F.lit(None).cast("string").alias("found")))
             continue
-        model = train_classifier(train)
+        model = train_classifier(train, "complement")
         to_label = IndexToString(inputCol="prediction", outputCol="found", labels=model.stages[0].labels)
         judged.append(to_label.transform(PipelineModel(model.stages[1:]).transform(mine)).select("key", "base", LABEL, "found"))
     ends = known.agg(F.min(F.struct("base", LABEL)).alias("low"), F.max(F.struct("base", LABEL)).alias("high")).first()
