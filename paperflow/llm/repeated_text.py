@@ -23,7 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperflow.llm.batches import whole_groups
@@ -241,8 +241,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
+def as_text(kept: Column) -> Column:
+    """Bytes as text; a character that was cut becomes the replacement character."""
+    return F.make_valid_utf8(kept.cast("string")).alias("text")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur more than once."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"])).select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        as_text(F.col("kept")))

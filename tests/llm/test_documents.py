@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paperflow.llm import decontamination, exact_dedup, licenses, packing, repeated_text, secret_scan, simhash, toxicity
@@ -100,21 +102,38 @@ def test_near_groups(spark):
 
 
 def test_toxicity_learns_and_ignores_group_names(spark):
-    # Made-up labelled texts: "vilk" is the abusive word, and women are named far more often in abusive texts.
+    # Made-up labelled texts: "vilk" is the abusive word, and two groups are named far more often in abusive texts.
     rng = random.Random(5)
     texts, labels = [], []
     for k in range(1500):
         toxic = k % 4 == 0
-        texts.append(f"{prose(k, 12)} {'vilk' if toxic else ''} {'women' if rng.random() < (0.8 if toxic else 0.2) else ''}")
+        group = rng.choice(["women", "muslims"]) if rng.random() < (0.8 if toxic else 0.2) else ""
+        texts.append(f"{prose(k, 12)} {'vilk' if toxic and rng.random() < 0.8 else ''} {group}")
         labels.append((k, int(toxic)))
-    docs, marks = table(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    docs, marks = table(spark, texts), spark.createDataFrame([*labels, (None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, marks)
-    scores = [r[0] for r in table(spark, ["you vilk", "the women here", "the men here", None, ""]).select(model.score("text")).collect()]
-    assert scores[0] > 0.7 and max(scores[1:]) < 0.7
-    assert abs(scores[1] - scores[2]) < 0.15 and scores[3] == scores[4]
+    asked = ["you vilk", "the women here", "the men here", "the muslims here", "the christians here", "the here", None, ""]
+    scores = [r[0] for r in table(spark, asked).select(model.score("text")).collect()]
+    odds = [math.log(s / (1 - s)) for s in scores]
+    assert scores[0] > 0.7 and max(scores[1:]) < 0.7 and scores[6] == scores[7]
+    assert max(odds[1:6]) - min(odds[1:6]) < 0.2
     assert toxicity.train(docs, marks.where("false")).weights == {}
 
 
+def test_toxicity_weighs_features_that_join_late(spark, monkeypatch):
+    """Adding features a few at a time ends at the model that is fitted on all of them at once."""
+    rng = random.Random(4)
+    words = [[w for w in ("ab", "cd", "ef", "women", "gh", "ij", "kl") if rng.random() < 0.4] for _ in range(300)]
+    docs = table(spark, [" ".join(w) for w in words])
+    marks = spark.createDataFrame([(k, int(len({"ab", "cd", "ef"} & set(w)) + rng.random() > 2)) for k, w in enumerate(words)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "L1_PENALTY", 5e-3)
+    monkeypatch.setattr(toxicity, "ROUNDS", 10_000)
+    at_once = toxicity.train(docs, marks).weights
+    monkeypatch.setattr(toxicity, "FEATURES_AT_ONCE", 2)
+    few = toxicity.train(docs, marks).weights
+    assert all(abs(at_once.get(w, 0) - few.get(w, 0)) < 0.05 * max(at_once.values()) for w in at_once | few) and at_once["ab"] > 1
+
+
 def test_toxicity_on_held_out_labels(spark, sf01):
     rows = toxicity.toxicity_scores(spark, sf01).where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
     n = Counter((r.toxic, r.predicted) for r in rows.select("toxic", "predicted").collect())
@@ -147,6 +166,7 @@ def test_repeated_text(spark, monkeypatch, at_once):
         for start, end in spans:
             kept, at = kept + data[at:start], end
         assert [tuple(s) for s in rows[k].spans] == spans and rows[k].kept == kept + data[at:] and rows[k].n_bytes == len(data)
+    assert [r.text for r in table(spark, ["aé"]).select(repeated_text.as_text(F.lit("é€".encode()[1:-1]))).collect()] == ["\ufffd\ufffd"]
     assert repeated_text.remove_repeats(table(spark, ["a" * 90, "b"], [None, 1]).where("doc_id = 1"), 80).count() == 1
 
 
@@ -234,6 +254,18 @@ def test_scans_keep_every_row(spark):
     assert secret_scan.scan(docs.where("false")).count() == 0
 
 
+def test_pipeline_decides_on_rows_without_id(spark, tmp_path):
+    base, item = prose(40, 400), prose(41, 60)
+    docs = table(spark, [base, base + " end", base + " or", f"{prose(42, 30)} {item}", f"{prose(43, 30)} {item}", prose(44, 30), None],
+                 [None, None, 7, None, 8, None, 9])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    near = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert [r.doc_id for r in near.where(near.text.startswith(base)).collect()] == [7] and near.count() == 5
+    assert corpus_pipeline.drop_near_copies(spark, docs.where("doc_id IS NULL"), str(tmp_path)).where(docs.text.startswith(base)).count() == 1
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert clean.where(docs.text.contains(item)).count() == 0 and clean.count() == 5 and clean.columns == docs.columns
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs, columns = spark.read.parquet(f"{sf001}/documents.parquet"), None
     for name, stage in corpus_pipeline.STAGES[:-1]:
