@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperflow.llm import decontamination, exact_dedup, packing, simhash, toxicity
@@ -16,6 +16,16 @@ from paperflow.session import run_folder
 from paperflow.sources.tables import read_table
 
 
+def row_key() -> Column:
+    """The document id; rows without one get a number above all ids from their text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 3))
+
+
+def without(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose key is not in column ``key`` of ``found``."""
+    return docs.join(found.select(F.col(key).alias("_found")).distinct(), row_key() == F.col("_found"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = toxicity.train(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]))
@@ -28,15 +38,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group, and rows without an id."""
-    extra = simhash.near_groups(docs, shingle_words=3, max_distance=2).where("id != component_id")
-    return docs.join(extra.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each SimHash group; one without an id only if no other has one."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return without(docs, simhash.near_groups(keyed, shingle_words=3, max_distance=2).where("id != component_id"), "id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, read_table(spark, folder, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return without(docs, decontamination.contaminated(keyed, read_table(spark, folder, "benchmark", ["item_id", "text"])), "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
