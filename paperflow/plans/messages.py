@@ -42,8 +42,8 @@ def message_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be applied, with the first reason that holds."""
-    return (decoded_messages(spark, folder).where(F.col("reason").isNotNull())
-            .select(*msg.IDENTITY, "reason", "raw"))
+    return (decoded_messages(spark, folder, dedup=False).where(F.col("reason").isNotNull())
+            .select(*msg.IDENTITY, "reason", "raw").dropDuplicates(msg.IDENTITY))
 
 
 def message_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +61,14 @@ def message_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """A random version-4 UUID for every accepted message identity."""
-    ok = msg.accepted(decoded_messages(spark, folder))
-    return ok.select(*msg.IDENTITY, F.expr("uuid()").alias("row_id"))
+    ok = msg.accepted(decoded_messages(spark, folder, dedup=False))
+    return ok.select(*msg.IDENTITY).distinct().select("*", F.expr("uuid()").alias("row_id"))
 
 
 def topic_arrivals_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, rejects and distinct accepted keys per topic and UTC minute."""
-    d = decoded_messages(spark, folder)
+    d = decoded_messages(spark, folder, dedup=False)
+    d = d.select(*msg.IDENTITY, "timestamp", "key", "reason").dropDuplicates(msg.IDENTITY)
     ok = F.col("reason").isNull()
     return (d.groupBy("topic", epoch_floor("timestamp", 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -86,13 +87,12 @@ def landed_message_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level JSON members the record schema does not know, per topic."""
-    m = msg.distinct_messages(tables.messages(spark, folder, ["value", "topic", "partition", "offset"]))
-    raw = msg.raw_text("value")
-    objects = (m.select("topic", "partition", "offset", raw.alias("raw"))
+    m = tables.spread(tables.messages(spark, folder, ["value", "topic", "partition", "offset"]))
+    objects = (m.select(*msg.IDENTITY, msg.raw_text("value").alias("raw"))
                .where(codec.is_object(codec.parse(F.col("raw")), F.col("raw"))))
-    members = (objects.select("topic", "partition", "offset",
-                              F.explode(F.array_distinct(F.json_object_keys("raw"))).alias("field"))
-               .where(~F.col("field").isin(PAPER_COLUMNS)))
+    unknown = F.array_except(F.json_object_keys("raw"), F.array(*map(F.lit, PAPER_COLUMNS)))
+    found = objects.select(*msg.IDENTITY, unknown.alias("fields")).where(F.size("fields") > 0).dropDuplicates(msg.IDENTITY)
+    members = found.select(*msg.IDENTITY, F.explode("fields").alias("field"))
     return (members.groupBy("topic", "field")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.min(F.struct("partition", "offset")).alias("first"))
@@ -106,15 +106,11 @@ def message_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     Keyed delivery keeps a paper's updates in one partition, in order; a producer that
     keys messages with something else breaks that, and these rows find it.
     """
-    d = decoded_messages(spark, folder, dedup=False)
-    broker = F.col("broker_key")
-    staged = (tables.messages(spark, folder, ["key", "topic", "partition", "offset"])
-              .select(F.col("key").cast("string").alias("broker_key"), *msg.IDENTITY))
-    keyed = staged.where(broker.isNotNull()).dropDuplicates(msg.IDENTITY)
-    records = d.select(*msg.IDENTITY, F.col("key").alias("record_key")).dropDuplicates(msg.IDENTITY)
-    joined = keyed.join(records, msg.IDENTITY)
-    return (joined.where(~broker.eqNullSafe(F.col("record_key")))
-            .select(*msg.IDENTITY, "broker_key", "record_key"))
+    m = tables.spread(tables.messages(spark, folder, ["key", "value", *msg.IDENTITY]))
+    keyed = m.where(F.col("key").isNotNull()).withColumn("broker_key", F.col("key").cast("string"))
+    records = msg.decode(keyed, [*msg.IDENTITY, "broker_key"]).withColumnRenamed("key", "record_key")
+    return (records.where(~F.col("broker_key").eqNullSafe(F.col("record_key")))
+            .select(*msg.IDENTITY, "broker_key", "record_key").dropDuplicates(msg.IDENTITY))
 
 
 # --- batch window metrics --------------------------------------------------------------

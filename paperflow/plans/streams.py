@@ -3,11 +3,15 @@ available input with its own checkpoint, and returns what its sink committed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paperflow.operators import upsert, windows
 from paperflow.plans.feeds import to_messages
@@ -88,28 +92,63 @@ def live_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return run_live_metrics(spark, folder, run_folder(spark, "live_window_metrics"))
 
 
-def late_row_report(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """How the two watermarks treat late live messages when the topic arrives in many
-    micro-batches.
+# Steps in which the landed topic arrives for the late-row report.
+STEPS = 6
+
+
+def land_in_steps(messages: DataFrame, landing: str, steps: int = STEPS) -> None:
+    """Write the topic once, as one folder ``step=k`` for each part of every partition's offsets."""
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))  # one row for each partition
+    step = F.floor(F.col("offset") * steps / F.col("end"))
+    messages.join(F.broadcast(ends), ["topic", "partition"]).select(*messages.columns, step.alias("step")).write.partitionBy("step").parquet(landing)
+
 
-    Runs the live metrics job over the landed topic files of ``landing``, one file per
-    micro-batch in landing order, and sets what it emitted beside the batch value of
-    every window and label over the same messages.  ``late_dropped`` is the number of
-    messages a count window lost to the 5-second watermark; a window still open when
-    the input ends has ``emitted`` false.
+def late_rows(rows: DataFrame, delay: str, metric: str) -> DataFrame:
+    """The messages of ``rows`` (with their ``step`` of arrival) that a watermark drops.
+
+    A message is late if its window had ended ``delay`` before the newest message of the earlier steps.
+    """
+    before = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each step.
+    clock = rows.groupBy("step").agg(F.max("timestamp").alias("newest")).select(
+        "step", (F.max("newest").over(before) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    window = F.window("timestamp", windows.WINDOW)
+    return (rows.withColumn("window", window).join(F.broadcast(clock), "step").where(F.col("window.end") <= F.col("watermark"))
+            .select(*msg.IDENTITY, "timestamp", LABEL, F.lit(metric).alias("metric"), F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "watermark"))
+
+
+def late_row_report(spark: SparkSession, landing: str, out: str, steps: int = STEPS) -> DataFrame:
+    """What the two watermarks do to live messages that arrive late, per window, label and metric.
+
+    Runs the live metrics job once for each step of ``landing``, from where it stopped, so every step is a
+    micro-batch however many files it has.  Writes the messages that a watermark dropped to ``out/late``, and sets
+    what the job emitted beside the value over all messages.  ``late_dropped`` counts the dropped
+    messages; a window still open when the input ends has ``emitted`` false.
     """
-    streamed = run_live_metrics(spark, landing, out, max_files_per_trigger=1)
-    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{landing}/messages*.parquet")
-    live = msg.accepted(msg.decode(msg.distinct_messages(landed.where(F.col("topic") == msg.LIVE_TOPIC))))
-    truth = windows.union_metrics(windows.window_counts(live), windows.window_avg_pages(live))
+    for k in range(1, steps + 1):
+        raw = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{landing}/step={{{','.join(map(str, range(k)))}}}")
+        jobs.await_all(start_live_metrics(raw, out))
+    keep = [*msg.IDENTITY, "timestamp", "step"]
+    landed = spark.read.parquet(landing).where(F.col("topic") == msg.LIVE_TOPIC)
+    live = msg.accepted(msg.decode(landed, keep)).select(*keep, LABEL, "page_num").dropDuplicates(msg.IDENTITY)
+    late = late_rows(live, jobs.COUNT_DELAY, "count").unionByName(late_rows(windows.positive_pages(live), jobs.AVERAGE_DELAY, "avg_pages"))
+    late.write.parquet(f"{out}/late")
     value = F.coalesce(F.col("count").cast("double"), F.col("avg_pages"))
     keys = ["window_start", "window_end", LABEL, "metric"]
-    t = truth.select(*keys, value.alias("batch_value"), F.col("count").alias("_batch_n"))
-    s = streamed.select(*keys, value.alias("stream_value"), F.col("count").alias("_stream_n"))
-    joined = t.join(s, keys, "left")
-    dropped = F.when(F.col("metric") == "count", F.col("_batch_n") - F.coalesce("_stream_n", F.lit(0)))
-    return joined.select(*keys, "batch_value", "stream_value", F.col("stream_value").isNotNull().alias("emitted"),
-                         F.when(F.col("stream_value").isNotNull(), dropped).cast("bigint").alias("late_dropped"))
+    truth = windows.union_metrics(windows.window_counts(live), windows.window_avg_pages(live)).select(*keys, value.alias("batch_value"))
+    emitted = read_metrics(spark, out).select(*keys, value.alias("stream_value"))
+    dropped = spark.read.parquet(f"{out}/late").groupBy(*keys).agg(F.count(F.lit(1)).alias("late_dropped"))
+    return (truth.join(emitted, keys, "left").join(dropped, keys, "left")
+            .select(*keys, "batch_value", "stream_value", F.col("stream_value").isNotNull().alias("emitted"),
+                    F.coalesce("late_dropped", F.lit(0)).alias("late_dropped")))
+
+
+def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The late-row report of the landed topic, which arrives in steps."""
+    base = run_folder(spark, "stream_late_rows")
+    land_in_steps(tables.messages(spark, folder), f"{base}/landing")
+    return late_row_report(spark, f"{base}/landing", f"{base}/job")
 
 
 def processing_time_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,33 +178,28 @@ def run_dedup(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Keep the first message of each key: smallest offset within a partition, then the
     earliest timestamp and smaller partition across partitions.
 
-    Each micro-batch picks its first message per key and drops keys that earlier
-    batches already emitted; the emitted rows of batch ``b`` are written to their own
-    folder, so a replayed batch rewrites the same rows.
+    The keys seen so far are streaming state, kept in the checkpoint.  A micro-batch emits the first
+    message of each key that is new in it, and a restart emits no key twice.
     """
-    rows = jobs.message_stream(spark, folder).select("key", "partition", "offset", "timestamp")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        per_partition = batch.groupBy("key", "partition").agg(F.min_by("timestamp", "offset").alias("timestamp"),
-                                                              F.min("offset").alias("offset"))
-        first = (per_partition.groupBy("key")
-                 .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("m"))
-                 .select("key", F.col("m.partition").alias("partition"), F.col("m.offset").alias("offset"),
-                         F.col("m.timestamp").alias("timestamp")))
-        earlier = _earlier_batches(spark, f"{out}/emitted", batch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("key"), "key", "left_anti")
-        first.write.mode("overwrite").parquet(f"{out}/emitted/batch_id={batch_id}")
-
-    jobs.await_all([jobs.start_foreach(rows, emit, f"{out}/checkpoint")])
-    return spark.read.parquet(f"{out}/emitted").select("key", "partition", "offset", "timestamp")
-
-
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    done = tables.read_if_present(spark, path, "key string, batch_id long")
-    return None if done is None else done.where(F.col("batch_id") < batch_id)
+    rows = jobs.message_stream(spark, folder).select("key", "partition", "offset", F.unix_micros("timestamp").alias("time"))
+    firsts = rows.groupBy("key").applyInPandasWithState(
+        _first_message, "key string, partition int, offset long, time long", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    firsts = firsts.select("key", "partition", "offset", F.timestamp_micros("time").alias("timestamp"))
+    jobs.await_all([jobs.start_to_files(firsts, f"{out}/emitted", f"{out}/checkpoint")])
+    return spark.read.parquet(f"{out}/emitted")
+
+
+def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first of a key's messages, unless an earlier micro-batch had the key."""
+    if state.exists:
+        return
+    first: dict[int, tuple[int, int]] = {}
+    for batch in batches:
+        for partition, offset, time in zip(batch["partition"], batch["offset"], batch["time"], strict=True):
+            first[partition] = min(first.get(partition, (offset, time)), (offset, time))
+    state.update((True,))
+    time, partition, offset = min((time, partition, offset) for partition, (offset, time) in first.items())
+    yield pd.DataFrame({"key": [key[0]], "partition": [partition], "offset": [offset], "time": [time]})
 
 
 # --- CSV export ------------------------------------------------------------------------
@@ -280,8 +314,10 @@ def run_live_feed(pages: DataFrame, taxonomy: Taxonomy, stop_words: StopWords, o
         F.lit(0).alias("partition"), offset.alias("offset"), F.col("fetched_at").alias("timestamp"), F.lit(0).alias("timestampType"))
     publishing = [jobs.start_to_files(feeds.rejected(parsed), f"{out}/rejects", f"{out}/checkpoints/rejects", trigger=trigger),
                   jobs.start_to_files(topic, f"{out}/topic", f"{out}/checkpoints/topic", trigger=trigger)]
-    for query in publishing:
-        query.processAllAvailable()
+    # A job that ends with its input has to publish all of it first.  One that runs on starts everything at
+    # once: the file sink has made the topic's folder by now, so windows appear while pages keep arriving.
+    if (trigger or jobs.UNTIL_USED_UP) == jobs.UNTIL_USED_UP:
+        jobs.await_all(publishing)
     published = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{out}/topic")
     jobs.await_all([*publishing, *start_live_metrics(published, out, trigger)])
     return read_metrics(spark, out)
@@ -356,11 +392,6 @@ def compact_store(spark: SparkSession, snapshot: DataFrame, changes: str, root:
     return upsert.write_version(spark, read_store(spark, snapshot, changes), root)
 
 
-def topic_to_paper_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The paper store after consuming the whole backfill topic through the checkpointed job."""
-    return run_store_load(spark, folder, run_folder(spark, "topic_to_paper_store"))
-
-
 # --- DuckDB reference queries ----------------------------------------------------------
 # A streaming result equals its batch definition restricted to the windows the
 # watermark has closed: window_end at most the greatest counted timestamp minus the delay.

@@ -8,9 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paperflow.operators import windows
+from paperflow.operators import bucket_table, windows
 from paperflow.plans import feeds as feed_plans
 from paperflow.plans import store as q
 from paperflow.plans import streams
@@ -47,6 +48,30 @@ def test_store_table_over_many_batches_and_a_restart(spark, odd):
     assert spark.read.parquet(f"{out}/rejects").where("reason IS NULL").count() == 0
 
 
+def test_folding_rewrites_only_touched_buckets(spark, odd):
+    """Made-up changes to one paper leave the files of all other buckets alone; a broken run changes nothing."""
+    root = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    rows = spark.range(200).selectExpr("'p' || id AS _id", "id AS n")
+    first = bucket_table.create_table(spark, rows, "_id", root, 1, 8)
+    assert first.written == dict.fromkeys(range(8), 1)
+    bucket = rows.where("_id = 'p7'").select(first.bucket("_id")).first()[0]
+    mine = first.read(spark, [bucket]).withColumn("n", F.when(F.col("_id") == "p7", -1).otherwise(F.col("n")))
+    mine.write.parquet(f"{root}/v=2/bucket={bucket}")  # a run that ended before its list was written
+    assert bucket_table.open_table(spark, root) == first
+    second = bucket_table.write_buckets(spark, mine, "_id", first, 2)
+    assert second.written == {**first.written, bucket: 2} and bucket_table.open_table(spark, root) == second
+    assert {r["_id"]: r.n for r in second.read(spark).collect()} == {f"p{k}": -1 if k == 7 else k for k in range(200)}
+    assert first.read(spark).where("n < 0").isEmpty()
+
+
+def test_empty_bucket_table(spark):
+    root = tempfile.mkdtemp(prefix="buckets-", dir="/tmp")
+    rows = spark.range(3).selectExpr("'p' || id AS _id", "id AS n")
+    empty = bucket_table.create_table(spark, rows.where("false"), "_id", root, 1, 4)
+    assert bucket_table.open_table(spark, root).read(spark).count() == 0
+    assert bucket_table.write_buckets(spark, rows, "_id", empty, 2).read(spark).count() == 3
+
+
 def test_backfill_in_one_run(spark, sf001):
     out = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
     got = spark_rows(q.run_backfill(spark, sf001, out), STORE_COLUMNS)
@@ -107,6 +132,32 @@ def test_live_flow_runs_until_stopped(spark, sf001):
     assert spark_rows(got, got.columns) == spark_rows(want, got.columns) and got.count() > 0
 
 
+def test_windows_appear_while_pages_arrive(spark, sf001):
+    landing, out = tempfile.mkdtemp(prefix="pages-", dir="/tmp"), tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    pages = tables.feed_pages(spark, sf001).withColumn("half", F.ntile(2).over(Window.orderBy("fetched_at")))
+    part = [pages.where(F.col("half") == k).drop("half") for k in (1, 2)]
+    part[0].write.parquet(f"{landing}/feed_pages-1.parquet")
+    source = tables.stream_table(spark, landing, "feed_pages", FEED_PAGE_SCHEMA)
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(streams.run_live_feed, source, load_taxonomy(spark, sf001), load_stop_words(spark, sf001), out,
+                             {"processingTime": "1 second"})
+        deadline = time.time() + 120
+        while not result.done() and (tables.read_if_present(spark, f"{out}/counts", "count long") is None
+                                     or spark.read.schema("count long").parquet(f"{out}/counts").isEmpty()):
+            assert time.time() < deadline
+            time.sleep(1)
+        assert len(spark.streams.active) == 4
+        part[1].write.parquet(f"{landing}/feed_pages-2.parquet")
+        active = spark.streams.active
+        for query in [*active, *active]:  # the metrics read what the first two publish
+            query.processAllAvailable()
+        for query in active:
+            query.stop()
+        got = result.result()
+    want = streams.live_feed_to_metrics(spark, sf001)
+    assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
+
+
 def test_failure_of_one_stream_stops_the_others(spark, odd):
     out = tempfile.mkdtemp(prefix="fail-", dir="/tmp")
     source = tables.stream_table(spark, odd, "messages", MESSAGE_SCHEMA)

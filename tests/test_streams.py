@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paperflow.operators import windows
 from paperflow.plans import feeds as feed_plans
 from paperflow.plans import messages as batch
+from paperflow.plans import store
 from paperflow.plans import streams as q
-from paperflow.schemas import STORE_COLUMNS
+from paperflow.schemas import MESSAGE_SCHEMA, STORE_COLUMNS
+from paperflow.sources import messages as msg
 from paperflow.sources import tables
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -136,7 +140,7 @@ def test_live_pages_stream_equals_batch(spark, sf001):
 
 
 def test_store_stream_matches_reference(spark, sf001):
-    assert_same(q.topic_to_paper_store(spark, sf001), duck(sf001), batch.TOPIC_TO_PAPER_STORE_SQL)
+    assert_same(store.topic_to_paper_store(spark, sf001), duck(sf001), batch.TOPIC_TO_PAPER_STORE_SQL)
 
 
 def _landing_with_half_the_topic(spark, folder):
@@ -249,6 +253,34 @@ def test_watermarks_drop_late_rows_per_metric(spark):
     assert avgs == {(t(0), "CS"): 30.0, (t(10), "CS"): 30.0, (t(10), "M"): 8.0}
 
 
+@pytest.mark.parametrize("when", [2, 3])
+def test_late_rows_are_reported(spark, when):
+    """Made-up messages: one for the first window arrives after it was closed for counts, or for both metrics."""
+    steps = [[(1, "CS", 10), (9, "M", -1)], [(16, "M", 8), (17, "CS", 2)], [(26, "CS", 5)], [(90, "M", 7)], []]
+    steps[when].append((2, "CS", 60))
+    rows = [(k, sec, label, pages) for k, step in enumerate(steps) for sec, label, pages in step]
+    table = spark.createDataFrame(
+        [(None, json.dumps({"key": "p", LABEL: label, "page_num": pages}).encode(), "paper-live", 0, n,
+          dt.datetime.fromtimestamp(sec, dt.timezone.utc), 0, k) for n, (k, sec, label, pages) in enumerate(rows)],
+        T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("step", T.IntegerType())]))
+    base = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    table.write.partitionBy("step").parquet(f"{base}/landing")
+    report = q.late_row_report(spark, f"{base}/landing", f"{base}/job", 4).collect()
+    first = {r.metric: (r.batch_value, r.stream_value, r.late_dropped) for r in report if (r[LABEL], r.window_start) == ("CS", dt.datetime(1970, 1, 1))}
+    assert first == {"count": (2, 1, 1), "avg_pages": (35, 35, 0) if when == 2 else (35, 10, 1)}
+    assert sorted(r.metric for r in spark.read.parquet(f"{base}/job/late").collect()) == ["count"] if when == 2 else ["avg_pages", "count"]
+    for r in report:
+        assert not r.emitted or r.metric != "count" or r.batch_value - r.stream_value == r.late_dropped
+
+
+def test_landed_topic_arrives_once(spark, sf001):
+    base = tempfile.mkdtemp(prefix="steps-", dir="/tmp")
+    messages = tables.messages(spark, sf001)
+    q.land_in_steps(messages, f"{base}/landing", 3)
+    landed = spark.read.parquet(f"{base}/landing")
+    assert landed.select("step").distinct().count() == 3 and rows(landed, msg.IDENTITY) == rows(messages, msg.IDENTITY)
+
+
 def test_compaction_keeps_the_store(spark, sf001):
     out = tempfile.mkdtemp(prefix="store-", dir="/tmp")
     store = q.run_store_load(spark, sf001, f"{out}/load")
