@@ -1,7 +1,7 @@
 """Finds licence statements in texts by phrases and by licence templates.
 
 A template is the wording of a licence with markup: ``[[ ... ]]`` is a region that may be left
-out, and ``{{n}}`` stands for up to n words of any kind, such as a holder's name.  Templates are
+out, and ``{{ }}`` stands for any words up to the end of their sentence, such as the holders' names.  Templates are
 compiled into automata over words.  A text has the licence where an automaton accepts: all
 mandatory wording is there, in order and exact.
 """
@@ -42,12 +42,15 @@ TEMPLATES = {
     "apache-2": "Licensed under the Apache License, Version 2.0 [[(the \"License\")]]",
     "gpl": """is free software[[;]] you can redistribute it and/or modify it under the terms of the GNU [[Lesser]] [[Affero]]
         General Public License as published by the Free Software Foundation""",
-    "cc-by-nc": "licensed under [[a]] [[the]] Creative Commons Attribution NonCommercial {{3}} License",
+    "cc-by-nc": "licensed under [[a]] [[the]] Creative Commons Attribution NonCommercial {{ }} License",
     "cc-by": "licensed under [[a]] [[the]] Creative Commons Attribution [[4.0]] [[3.0]] [[International]] [[Unported]] License",
     "mpl-2": "subject to the terms of the Mozilla Public License, v. 2.0",
-    "proprietary": "Copyright {{8}} All rights reserved",
+    "proprietary": "Copyright {{ }} All rights reserved",
 }
 
+# Where a sentence ends: at a full stop before a capital, if no initial or abbreviation has it, or at an empty line.
+_sentence_end = re.compile(r"(?<!\b[^\W\d_])(?<!\b(?:[Cc]o|[Jj]r|[Ss]t))(?<!\b(?:[Ii]nc|[Ll]td|[Ll]lc))(?<!\b[Cc]orp)[.!?]['\")\]]*\s+(?=['\"(\[]*[A-Z\d])|\n\s*\n")
+
 # A-Z in lower case; bytes that no word holds become spaces.
 _plain = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -57,27 +60,35 @@ def word_bytes(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_plain).split()
 
 
+def sentence_starts(text: str) -> set[int]:
+    """Numbers of the words that begin a sentence."""
+    starts, words, at = set(), 0, 0
+    for end in _sentence_end.finditer(text):
+        words += len(word_bytes(text[at:end.end()]))
+        at = end.end()
+        starts.add(words)
+    return starts
+
+
 class TemplateAutomaton:
     """Accepts word sequences whose mandatory wording is that of a template.
 
-    State k waits for element k.  ``steps`` says which states follow a word, ``skips`` where an
-    optional region may be left out.
+    State k waits for element k; None is a free region, which takes any word of its sentence.  ``skips`` says
+    where an optional region may be left out, or a free one may end.
     """
 
     def __init__(self, template: str):
         self.words: list[bytes | None] = []
         self.skips: dict[int, list[int]] = {}
         opened: list[int] = []
-        for part in re.findall(r"\[\[|\]\]|\{\{\d+\}\}|(?:(?!\[\[|\]\]|\{\{).)+", template, re.S):
+        for part in re.findall(r"\[\[|\]\]|\{\{ \}\}|(?:(?!\[\[|\]\]|\{\{).)+", template, re.S):
             if part == "[[":
                 opened.append(len(self.words))
             elif part == "]]":
                 self.skips.setdefault(opened.pop(), []).append(len(self.words))
             elif part.startswith("{{"):
-                end = len(self.words) + int(part[2:-2])
-                for k in range(len(self.words), end):
-                    self.skips.setdefault(k, []).append(end)
-                    self.words.append(None)
+                self.skips.setdefault(len(self.words), []).append(len(self.words) + 1)
+                self.words.append(None)
             else:
                 self.words += word_bytes(part)
         fixed = min(self.skips, default=len(self.words))
@@ -92,15 +103,23 @@ class TemplateAutomaton:
                     waiting.append(k)
         return seen
 
-    def end(self, words: list[bytes], start: int) -> int | None:
-        """Where the longest accepted sequence from ``start`` ends, or None."""
-        states, end = self._reach({0}), None
+    def end(self, words: list[bytes], start: int, sentences: set[int], tried: dict[int, int]) -> int | None:
+        """Where the longest accepted sequence from ``start`` ends, or None.
+
+        ``tried`` holds how far each free region was followed from earlier starts; a region is not followed
+        again over words that it has covered, as that leads to the same end.
+        """
+        states, end, followed = self._reach({0}), None, {}
         for k in range(start, len(words) + 1):
+            states = {s for s in states if tried.get(s, -1) < k}
             if len(self.words) in states:
                 end = k
             if k == len(words) or not states:
                 break
-            states = self._reach({s + 1 for s in states if s < len(self.words) and self.words[s] in (None, words[k])})
+            free = {s for s in states if s < len(self.words) and self.words[s] is None and k not in sentences}
+            followed.update(dict.fromkeys(free, k))
+            states = self._reach(free | {s + 1 for s in states if s < len(self.words) and self.words[s] == words[k]})
+        tried.update(followed)
         return end
 
 
@@ -125,9 +144,13 @@ class LicenseScanner:
         words = word_bytes(text)
         joined = b" " + b" ".join(words) + b" "
         found = [("phrase", label, k, k + phrase.count(b" ") - 1) for phrase, label in self.phrases for k in places(joined, phrase)]
+        sentences = None
         for automaton, label in self.automata:
+            tried: dict[int, int] = {}
             for k in places(joined, automaton.start):
-                end = automaton.end(words, k)
+                if sentences is None:
+                    sentences = sentence_starts(text or "")
+                end = automaton.end(words, k, sentences, tried)
                 if end is not None:
                     found.append(("template", label, k, end))
         return len(words), found

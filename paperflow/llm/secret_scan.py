@@ -30,9 +30,11 @@ _names = ("password", "passwd", "secret", "token", "api")
 _access = re.compile(r"AKIA[A-Z0-9]+")
 _hex = re.compile(r"[0-9a-f]{24,}")
 _hex_bytes = bytes(120 if chr(b) in "0123456789abcdefABCDEF" else 32 for b in range(256))
-# A DER sequence starts with byte 0x30, which is M in base64; line breaks and escaped ones may fold a key
-# and stand before it.
-_base64_key = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))M[A-Za-z0-9+/]{15,}(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+)*={0,2}")
+# A DER sequence starts with byte 0x30, which is M in base64; an escaped line break may stand before it.
+_base64_key = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))M[A-Za-z0-9+/]{15,}")
+# Lines of a folded key: real or escaped line breaks, with spaces or tabs around them or in their place.
+_folded = re.compile(r"[A-Za-z0-9+/]+(?:(?:[ \t\r\n]|\\n)+[A-Za-z0-9+/]+)*")
+_line = re.compile(r"\\n|[A-Za-z0-9+/]+")
 _hex_key = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){20,}")
 _openssh = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]*(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+)*={0,2}")
 _token = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
@@ -82,6 +84,29 @@ def is_private_key(data: bytes) -> bool:
     return tags[:1] == [4] and all(t in (0xA0, 0xA1) for t in tags[1:]) or len(tags) in (5, 8) and set(tags) == {2}
 
 
+def private_key_end(text: str, start: int) -> int | None:
+    """Where the base64 private key that begins at ``start`` ends, or None if there is none.
+
+    The key says how long it is, so text right after it does no harm.
+    """
+    head = base64.b64decode(text[start:start + 8])
+    more = head[1] & 127 if head[1] & 128 else 0
+    if more > 4:
+        return None
+    size = 2 + more + (int.from_bytes(head[2:2 + more], "big") if more else head[1])
+    missing, lines = -(-size * 4 // 3), []
+    # Folds take less room than the key itself, indented ones included.
+    for line in _line.finditer(_folded.match(text, start, start + 2 * missing + 100)[0]):
+        if line[0] != "\\n":
+            lines.append(line[0][:missing])
+            missing -= len(lines[-1])
+            if not missing:
+                end = start + line.start() + len(lines[-1])
+                padding = re.compile("={0,2}").match(text, end)
+                return padding.end() if is_private_key(_decoded("".join(lines))[:size]) else None
+    return None
+
+
 def is_openssh_key(data: bytes) -> bool:
     """True if the length-prefixed fields of an OpenSSH private key fit its size."""
     at = 15
@@ -112,7 +137,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if b"x" * 24 in text.encode("utf-8", "surrogatepass").translate(_hex_bytes):
         found += [("hex", *m.span()) for m in _hex.finditer(text)]
         found += [("private_key", *m.span()) for m in _hex_key.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
-    found += [("private_key", *m.span()) for m in _base64_key.finditer(text) if is_private_key(_decoded(m[0]))]
+    keys = ((m.start(), private_key_end(text, m.start())) for m in _base64_key.finditer(text))
+    found += [("private_key", start, end) for start, end in keys if end]
     if "b3BlbnNzaC1rZXktdjEA" in text:
         found += [("openssh_key", *m.span()) for m in _openssh.finditer(text) if is_openssh_key(_decoded(m[0]))]
     if "eyJ" in text:

@@ -231,6 +231,16 @@ def test_secrets():
                      ("access", "AKIA" + "Q" * 16), ("hex", "0f" * 12), ("hex", key.hex()), ("private_key", key.hex())]
     escaped = "-----BEGIN PRIVATE KEY-----\\n" + base64.b64encode(key).decode() + "\\n-----END PRIVATE KEY-----"
     assert [kind for kind, _, _ in secret_scan.find_secrets(escaped)] == ["private_key"]
+    # Folded with indentation or by spaces, and without padding before another word.
+    for size in (60, 61, 62):
+        key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k]) * size) for k in range(1, 9)))
+        encoded = base64.b64encode(key).decode()
+        for fold in ("\n    ", " ", "\r\n", " \\n\t"):
+            folded = fold.join(encoded[k:k + 64] for k in range(0, len(encoded), 64))
+            for text in (f"key: {folded}", f"key: {folded.rstrip('=')}\nThen more text follows"):
+                (kind, a, b), = secret_scan.find_secrets(text)
+                assert (kind, re.sub(r"\\n|[\s=]", "", text[a:b])) == ("private_key", encoded.rstrip("=")), text
+    assert secret_scan.find_secrets("Mannschaftsaufstellungen und Mehrfachverwendung MIIEpAIBAAKCAQEAx") == []
     assert not secret_scan.is_private_key(key[:-1]) and not secret_scan.is_signed_token("eyJhIjoxfQ.eyJhIjoxfQ.x")
     assert secret_scan.find_secrets(None) == secret_scan.find_secrets("") == []
 
@@ -242,6 +252,10 @@ def test_license_templates():
     assert labels(wording) == {("template", "mit")} and labels(wording.replace("sublicense", "resell")) == set()
     assert labels("Copyright 2001 by A. Person; all rights reserved.") == {("template", "proprietary")}
     assert labels("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License") == {("template", "cc-by-nc")}
+    assert labels("Copyright (c) 2005-2014 The Regents of the University of California. All rights reserved.") == {("template", "proprietary")}
+    assert labels("Copyright 1999 A. Person, Acme Inc. and the very many other people who wrote this. All rights reserved") == {("template", "proprietary")}
+    assert labels("Copyright law is old. It changes. All rights reserved") == set()
+    assert labels("copyright " * 50_000 + "all rights reserved") == {("template", "proprietary")} and labels("copyright " * 50_000) == set()
     assert scanner.find("Used UNDER the MIT-License, under the mit license")[1] == [("phrase", "mit", 1, 5), ("phrase", "mit", 5, 9)]
     assert scanner.find(None) == (0, [])
     often = "under the mit license " * 50_000
