@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from paperflow.functions import fields, text
 from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.operators.graph import components
+from paperflow.operators.related import related
 from paperflow.operators.similarity import near_duplicates
 from paperflow.plans.common import load_entries, load_stop_words, load_taxonomy
 from paperflow.session import ensure_reliable_checkpoints
@@ -153,6 +154,13 @@ def misfiled_papers(spark: SparkSession, folder: str, folds: int = 4) -> DataFra
                             F.coalesce(misfiled, F.lit(False)).alias("misfiled"))
 
 
+def related_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten papers most related to each stored paper by shared keywords, for a list beside the paper."""
+    papers = tables.paper_store(spark, folder, ["_id", "keywords"])
+    found = related(papers.select(F.col("_id").alias("id"), fields.base_id("_id").alias("base"), "keywords"))
+    return found.withColumnRenamed("id", "_id")
+
+
 def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms: int = 10) -> DataFrame:
     """Unlabelled topics of the abstracts: top words of each topic and its papers.
 
