@@ -38,10 +38,15 @@ RAW = ("script", "style", "noscript", "template", "iframe", "svg", "textarea", "
 CHROME = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "object", "audio", "video", "canvas"}
 CHROME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "menu", "menubar", "dialog", "alert", "form"}
 # Class and id words of page parts around the main text; "has-sidebar" and the like only speak of them.
-CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?<!overflow-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu\w*|nav\w*|breadcrumbs?|cookies?|consent|notices?|gdpr|"
+CHROME_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo(?:s|ted|tions?)?|banner|sidebar|menu\w*|nav(?:s|bar|igation)?|breadcrumbs?|cookies?|consent|notices?|gdpr|"
     r"popup|modal|overlay|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommended|comments?|replies|disqus|"
-    r"footer|masthead|toolbar|widget|pagination|pager|skip|hidden)(?:$|[\s_-])", re.I)
+    r"footer|masthead|toolbar|widget|pagination|pager|skip|hidden)")
+CHROME_NAMES = re.compile(rf"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?<!overflow-)(?:{CHROME_WORD}|side)(?:$|[\s_-])", re.I)
+# In an article, a name may speak of its subject ("related-work").  There all words of a name have to be
+# such words or words for boxes and lists ("related-posts").
+BOX_WORD = r"(?:posts?|articles?|stories|links?|buttons?|icons?|bar|box|block|list|items?|section|container|wrapper|area|slot|unit|form|inline)"
+CHROME_IN_ARTICLE = re.compile(rf"(?:^|\s)(?:{BOX_WORD}[_-]+)*{CHROME_WORD}(?:[_-]+(?:{CHROME_WORD}|{BOX_WORD}))*(?:$|\s)", re.I)
 # Headers belong to the page, unless they are those of the article itself.
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 # Elements that begin a new block of text.
@@ -109,9 +114,11 @@ def parse(page: str | None) -> Node:
                 break
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _attribute.finditer(found["rest"])} if found["rest"].strip() else {}
         label = " ".join((names.get("class", ""), names.get("id", ""))).strip()
+        in_article = opened["article"] > 0 or opened["main"] > 0
+        chrome_names = CHROME_IN_ARTICLE if in_article or tag == "article" else CHROME_NAMES
         chrome = (tag in CHROME or names.get("role", "").lower() in CHROME_ROLES or "hidden" in names
-                  or names.get("aria-hidden") == "true" or tag not in ("html", "body", "main") and bool(CHROME_NAMES.search(label))
-                  or not opened["article"] and not opened["main"] and (
+                  or names.get("aria-hidden") == "true" or tag not in ("html", "body", "main") and bool(chrome_names.search(label))
+                  or not in_article and (
                       tag == "header" or tag not in ("html", "body", "main", "article") and bool(HEADER_NAMES.search(label))))
         kind = re.sub(r"\d+", "0", names.get("class", "")).strip().replace(" ", ".")
         path = xxhash.xxh64_intdigest(f"{tag}.{kind}".encode("utf-8", "surrogatepass"), stack[-1].path) >> 1

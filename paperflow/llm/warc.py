@@ -14,7 +14,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from uuid import UUID
+from uuid import UUID, uuid5
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,14 +37,19 @@ PAGE_SCHEMA = ("id string, type string, uri string, refers_to string, payload_by
                "payload_digest string, payload binary, problem string")
 
 
-def record_id(page_id: int, segment: int = 1) -> str:
-    """URN of a record; it holds the page id, so that it can be read back."""
-    return f"<urn:uuid:{UUID(int=(segment - 1 << 64) + page_id % (1 << 64))}>"
+def row_uuid(row: int, page_id: int | None) -> UUID:
+    """Identifier of the record of a row: a bit that says whether it has a page id, its number, the page id."""
+    return UUID(int=((page_id is None) << 127) + (row << 64) + (page_id or 0) % (1 << 64))
 
 
-def page_of(urn: Column) -> Column:
-    """The page id in a URN that ``record_id`` made."""
-    return F.conv(F.regexp_replace(F.right(urn, F.lit(18)), "[->]", ""), 16, -10).cast("long")
+def urn(identifier: UUID) -> str:
+    return f"<urn:uuid:{identifier}>"
+
+
+def page_of(record: Column) -> Column:
+    """The page id in the URN of a row's record, null for a row without one."""
+    page_id = F.conv(F.regexp_replace(F.right(record, F.lit(18)), "[->]", ""), 16, -10).cast("long")
+    return F.when(F.substring(record, 11, 1) < "8", page_id)
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
@@ -73,47 +78,50 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page."""
+def page_records(row: int, page_id: int | None, url: str | None, payload: bytes, refers_to: dict | None,
+                 segment_bytes: int) -> Iterator[bytes]:
+    """The records of one row; ``refers_to`` has the row and page_id of the response that a revisit repeats."""
+    own = row_uuid(row, page_id)
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     common = {"WARC-Date": WARC_DATE, "WARC-Target-URI": re.sub(r"\s", "%20", url) if url else None}
-    first = {"WARC-Record-ID": record_id(page_id), **common, "WARC-Payload-Digest": digest,
+    first = {"WARC-Record-ID": urn(own), **common, "WARC-Payload-Digest": digest,
              "Content-Type": "application/http;msgtype=response"}
     if refers_to is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield record({"WARC-Type": "revisit", **first, "WARC-Profile": profile, "WARC-Refers-To": record_id(refers_to)}, head)
+        yield record({"WARC-Type": "revisit", **first, "WARC-Profile": profile, "WARC-Refers-To": urn(row_uuid(**refers_to))}, head)
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[k:k + segment_bytes] for k in range(0, len(block), segment_bytes)]
     yield record({"WARC-Type": "response", **first, "WARC-Segment-Number": 1 if len(parts) > 1 else None}, parts[0])
     for k, part in enumerate(parts[1:], 2):
         yield record({
-            "WARC-Type": "continuation", "WARC-Record-ID": record_id(page_id, k), **common, "WARC-Segment-Number": k,
-            "WARC-Segment-Origin-ID": record_id(page_id),
+            "WARC-Type": "continuation", "WARC-Record-ID": urn(uuid5(own, str(k))), **common, "WARC-Segment-Number": k,
+            "WARC-Segment-Origin-ID": urn(own),
             "WARC-Segment-Total-Length": len(block) if k == len(parts) else None}, part)
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write every row of ``pages`` (page_id, url, html) to gzipped WARC files below ``path``.
 
-    Null html is an empty payload.  Of equal payloads of at least REVISIT_BYTES, the page with
-    the largest id is the response and the others revisit it.  Rows without an id are left out,
-    since no record can name them.
+    Null html is an empty payload.  Of equal payloads of at least REVISIT_BYTES, a row with the
+    largest id is the response and all others revisit it.  Rows that repeat an id or have none get
+    records of their own.  Rows are told apart by their place in ``pages``, which has to be a stored
+    table or a projection of one, so that it gives the same rows in the same order when it is read again.
     """
-    rows = pages.where(F.col("page_id").isNotNull()).select(
-        "page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    # Only ids and digests are grouped and joined; payloads meet their answer by page id.
-    keys = rows.where(F.length("payload") >= REVISIT_BYTES).select("page_id", F.sha2("payload", 256).alias("content"))
-    groups = keys.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = keys.join(groups, "content").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url",
+                        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+    # Only numbers and digests are grouped and joined; payloads meet their answer by row number.
+    keys = rows.where(F.length("payload") >= REVISIT_BYTES).select(F.struct("page_id", "row").alias("key"), F.sha2("payload", 256).alias("content"))
+    groups = keys.groupBy("content").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    revisits = keys.join(groups, "content").where("key.row != refers_to.row").select("key.row", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [r for x in zip(*(c.to_pylist() for c in batch.columns), strict=True) for r in page_records(*x, segment_bytes)]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
-    made = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to").mapInArrow(run, "record binary")
+    made = rows.join(revisits, "row", "left").select("row", "page_id", "url", "payload", "refers_to").mapInArrow(run, "record binary")
     # The text writer puts out a string's bytes as they are; the separator is what ends a record.
     (made.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
@@ -204,7 +212,7 @@ def _payload(digest: str | None, total: int | None, parts: list[dict], kind: str
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to archives in a new folder of this run, and read every page back."""
+    """Write all pages to archives in a new folder of this run, and read every page back, one row for each row."""
     path = run_folder(spark, "warc")
     write_archives(read_table(spark, folder, "pages", ["page_id", "url", "html"]), path)
     return read_pages(spark, path).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 from paperflow.llm import html_extraction, warc
 
@@ -32,6 +33,24 @@ def test_archives_round_trip(spark, tmp_path):
         assert row.payload == (None if revisit else payload)
 
 
+def test_every_row_has_its_own_records(spark, tmp_path):
+    """Made-up rows repeat page ids, with equal and with other payloads, or have none."""
+    long, other = "a" * 5000, "b" * 5000
+    pages = [(1, "u", long), (1, "u", long), (1, "v", other), (2, "u", other), (2, "u", "c" * 3000), (None, "u", long), (None, None, None),
+             (None, "w", "d" * 4000), (None, "w", "d" * 4000), (3, "u", "s"), (3, "u", "s")]
+    table(spark, pages).write.parquet(str(tmp_path / "pages.parquet"))
+    rows = warc.archived_pages(spark, str(tmp_path)).collect()
+    assert not any(r.problem for r in rows)
+    found = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows)
+
+    def row(page_id, payload, kind="response", refers_to=None):
+        return page_id, len(payload), hashlib.sha1(payload.encode()).hexdigest(), kind, refers_to
+
+    assert found == Counter([
+        row(1, long), row(1, long, "revisit", 1), row(None, long, "revisit", 1), row(2, other), row(1, other, "revisit", 2), row(2, "c" * 3000),
+        row(None, ""), row(None, "d" * 4000), row(None, "d" * 4000, "revisit"), row(3, "s"), row(3, "s")])
+
+
 def test_broken_archives_are_reported():
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + warc.chunked(b"abc" * 10, 7)
     parts = [{"segment": 1, "block": block[:40]}, {"segment": 2, "block": block[40:]}]
@@ -60,6 +79,14 @@ def test_names_and_attributes_that_only_look_like_chrome():
     assert html_extraction.main_text("<div hidden>a</div><div HIDDEN=''>b</div><p>c") == "c"
 
 
+def test_names_in_an_article_that_speak_of_its_subject():
+    kept = ['class="related-work"', 'class="side effects"', 'id="comments-on-theory"', 'class="navier-stokes"', 'class="promoter"', 'class="text social-science"']
+    for names in kept:
+        assert html_extraction.main_text(f"<article><p>a</p><div {names}>b</div></article>") == "a\nb"
+    for names in ['class="related-posts"', 'class="box share"', 'id="comments"', 'class="cookie_notice"', 'class="inline-ad"', 'class="ad-slot-wrapper"']:
+        assert html_extraction.main_text(f"<article><p>a</p><div {names}>b</div></article>") == "a"
+
+
 def test_formulas_and_closed_drawings_keep_the_text():
     assert html_extraction.main_text("<p>so <math display=block><mi>x</mi><mo>=</mo><mn>2</mn></math> holds<math/> here") == "so x=2 holds here"
     for drawing in ("<svg/>", "<svg />", '<svg class="a>b" width = 5 hidden/>', "<SVG\nid='x' />", "<svg><path/><text>no</text></svg>", "<svg width=5/>no</svg>"):
