@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paperflow.functions.text import UNICODE_SPACE
 from paperflow.schemas import PAPER_FIELDS
 
 # Writer options: nulls are written, characters above 127 become \\uXXXX escapes.
@@ -78,3 +79,32 @@ def typed_members(variant: Column) -> tuple[list[Column], Column]:
         values.append(F.when(ok, F.try_variant_get(variant, f"$.{name}", dtype.simpleString())).alias(name))
         bad = bad | ~ok
     return values, bad
+
+
+def repaired_members(variant: Column, message_key: Column) -> tuple[list[Column], Column]:
+    """Record fields with known producer faults put right, and a 'some member is still faulty' flag.
+
+    Digits sent as text become the integer, a list of categories sent as one text is split at its
+    commas, the label 'Other' in place of a list is an empty list, and a record without a key takes
+    ``message_key``.  Needs the same columns as :func:`typed_members`.
+    """
+    values, bad = [], F.lit(False)
+    for name, dtype in PAPER_FIELDS:
+        simple = dtype.simpleString()
+        sent = F.when(F.col(f"_k_{name}") == "STRING", F.try_variant_get(variant, f"$.{name}", "string"))
+        mended = F.lit(None).cast(dtype)
+        if simple == "int":
+            mended = F.when(sent.rlike(r"^[+-]?[0-9]+\z"), sent.try_cast("int"))
+        elif name == "categories":
+            parts = F.transform(F.split(sent, ","), lambda p: F.regexp_replace(p, f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z", ""))
+            mended = F.array_remove(parts, "")
+        elif name == "human_readable_categories":
+            mended = F.when(sent == "Other", F.array().cast(dtype))
+        ok = _kind_ok(name, dtype, variant)
+        value = F.coalesce(mended, F.when(ok, F.try_variant_get(variant, f"$.{name}", simple)))
+        if name == "key":
+            value = F.when(ok, F.coalesce(F.nullif(value, F.lit("")), F.nullif(F.try_validate_utf8(message_key), F.lit(""))))
+            bad = bad | value.isNull()
+        values.append(value.alias(name))
+        bad = bad | ~(ok | mended.isNotNull())
+    return values, bad

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from paperflow.functions import fields, text
 from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.operators.graph import components
+from paperflow.operators.identities import identities
 from paperflow.operators.related import related
 from paperflow.operators.similarity import near_duplicates
 from paperflow.plans.common import load_entries, load_stop_words, load_taxonomy
@@ -58,6 +59,17 @@ def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.join(sizes, "component").select("author", "component", "size")
 
 
+def author_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every author name and paper (versions merged), with the person of that name who wrote it.
+
+    People of one name are told apart by their co-authors; author and ``person`` identify someone.
+    """
+    e = tables.spread(load_entries(spark, folder, ["id", "authors"]))
+    names = e.select(fields.base_id(fields.paper_key("id")).alias("item"), F.explode("authors").alias("name"))
+    found = identities(names.select("item", text.normalise_name("name").alias("name")).where("name IS NOT NULL"))
+    return found.select(F.col("name").alias("author"), F.col("item").alias("base_id"), "person", F.col("items").alias("papers"))
+
+
 def _labelled_entries(spark: SparkSession, folder: str) -> DataFrame:
     taxonomy = load_taxonomy(spark, folder)
     e = tables.spread(load_entries(spark, folder, ["id", "title", "summary", "tags"]))

@@ -66,3 +66,17 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def accepted(decoded: DataFrame) -> DataFrame:
     """Decoded messages that can be applied: no reject reason."""
     return decoded.where(F.col("reason").isNull())
+
+
+def repair(rejects: DataFrame, keep: list[str]) -> DataFrame:
+    """Rejected messages with their 14 record fields repaired, all null where ``lost`` is true.
+
+    ``rejects`` has the decoded text ``raw`` and ``message_key``, the key that the broker had.
+    """
+    parsed = rejects.select(*keep, "raw", "message_key", F.inline(F.array(F.struct(codec.parse(F.col("raw")).alias("_v")))))
+    v = F.col("_v")
+    kinds = parsed.select(*keep, "raw", "message_key", "_v", F.inline(F.array(F.struct(
+        codec.is_object(v, F.col("raw")).alias("_obj"), *codec.member_kinds(v)))))
+    values, bad = codec.repaired_members(v, F.col("message_key").cast("string"))
+    mended = kinds.select(*keep, F.inline(F.array(F.struct(*values, (~F.coalesce("_obj", F.lit(False)) | bad).alias("lost")))))
+    return mended.select(*keep, *[F.when(~F.col("lost"), F.col(c)).alias(c) for c in PAPER_COLUMNS], "lost")
