@@ -28,12 +28,12 @@ def identities(members: DataFrame) -> DataFrame:
     groups = held.where("n > 1").groupBy(*same).agg(F.min("name").alias("group"), F.count(F.lit(1)).alias("names"))
     grouped = held.join(groups, same, "left").select("name", "first", "group", F.coalesce("names", F.lit(1)).alias("names"))
 
-    on_items = members.join(grouped.where(F.col("group") == F.col("name")), "name").groupBy("item").agg(
-        F.collect_list("name").alias("all"), F.collect_list(F.when(F.col("names") == 1, F.col("name"))).alias("single"))
-    pairs = (on_items.select("item", "all", F.explode("single").alias("name")).select("item", "name", F.explode("all").alias("other"))
-             .where("name != other"))
+    on_items = members.join(grouped.where(F.col("group") == F.col("name")), "name").groupBy("item").agg(F.collect_list("name").alias("all"))
+    # Each pair is counted once and links the items of both its names.
+    pairs = on_items.select("item", "all", F.explode("all").alias("name")).select("item", "name", F.explode("all").alias("other")).where("name < other")
     shared = pairs.groupBy("name", "other").agg(F.min("item").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    links = pairs.join(shared, ["name", "other"]).select(F.struct("name", "item").alias("a"), F.struct("name", F.col("low").alias("item")).alias("b"))
+    links = (pairs.join(shared, ["name", "other"]).select("item", "low", F.explode(F.array("name", "other")).alias("name"))
+             .select(F.struct("name", "item").alias("a"), F.struct("name", F.col("low").alias("item")).alias("b")))
     linked = components(links).select("node.name", "node.item", F.col("component.item").alias("linked"))
 
     people = (members.join(grouped, "name").join(linked, ["name", "item"], "left")
