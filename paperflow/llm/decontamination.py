@@ -42,6 +42,12 @@ def rolling_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` up to its ``high``, one after the other."""
+    sizes = high - low
+    return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class BenchmarkIndex:
     """Seeds of benchmark items, by their hash.  An item shorter than a seed is one seed."""
 
@@ -56,35 +62,47 @@ class BenchmarkIndex:
                 hashes = rolling_hashes(ids, size)
                 seeds[size].append((hashes, np.full(len(hashes), len(self.items)), np.arange(len(hashes))))
                 self.items.append((item_id, ids))
+        self.words = np.array([len(ids) for _, ids in self.items])
         self.seeds = {}
         for size, parts in seeds.items():
             hashes, item, place = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.argsort(hashes, kind="stable")
-            self.seeds[size] = (hashes[order], item[order], place[order])
+            self.seeds[size] = (hashes[order], order, item, place)
 
-    def shared_seeds(self, ids: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(item, seed size, places in the document, places in the item) for items with a shared seed."""
+    def shared_seeds(self, ids: np.ndarray, min_coverage: float) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(item, seed size, places in the document, places in the item) for items with shared seeds.
+
+        Tiles lie within shared seeds, so an item whose shared seeds hold less than ``min_coverage`` of its
+        words is left out before its places are paired with those of the document.
+        """
         unknown = np.r_[0, np.cumsum(ids == 0)]
-        for size, (hashes, item, place) in self.seeds.items():
+        for size, (hashes, order, item, place) in self.seeds.items():
             if len(ids) < size:
                 continue
             whole = np.flatnonzero(unknown[size:] == unknown[:-size])
-            if not len(whole):
-                continue
             found = rolling_hashes(ids, size)[whole]
-            low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, "right")
-            hits = high - low
-            if not hits.any():
+            by_hash = np.argsort(found, kind="stable")
+            found, whole = found[by_hash], whole[by_hash]
+            distinct = np.unique(found)
+            # Seeds are numbered by item and place, so sorting their numbers groups them by item.
+            shared = np.sort(order[ranges(np.searchsorted(hashes, distinct), np.searchsorted(hashes, distinct, "right"))])
+            if not len(shared):
                 continue
-            where = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-            in_doc, items, in_item = np.repeat(whole, hits), item[where], place[where]
-            for k in np.unique(items):
-                mine = items == k
-                own = self.items[k][1]
-                a, b = in_doc[mine], in_item[mine]
+            items, in_item = item[shared], place[shared]
+            starts = np.flatnonzero(np.r_[True, np.diff(items) > 0])
+            ends = np.r_[starts[1:], len(shared)]
+            # Each seed adds the words up to the next one of its item, the last one all of its own.
+            added = np.minimum(np.r_[np.diff(in_item), size], size)
+            added[ends - 1] = size
+            enough = np.add.reduceat(added, starts) >= min_coverage * self.words[items[starts]]
+            for start, end in zip(starts[enough], ends[enough], strict=True):
+                k, own = int(items[start]), self.items[items[start]][1]
+                wanted = rolling_hashes(own, size)[in_item[start:end]]
+                low, high = np.searchsorted(found, wanted), np.searchsorted(found, wanted, "right")
+                a, b = whole[ranges(low, high)], np.repeat(in_item[start:end], high - low)
                 equal = np.all([ids[a + j] == own[b + j] for j in range(size)], axis=0)
                 if equal.any():
-                    yield int(k), size, a[equal], b[equal]
+                    yield k, size, a[equal], b[equal]
 
 
 def tiles(in_doc: np.ndarray, in_item: np.ndarray, size: int) -> list[tuple[int, int, int]]:
@@ -143,7 +161,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
                 rows = []
                 for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
                     ids = np.array([number(w, 0) for w in word_list(text)], np.uint64)
-                    for k, size, in_doc, in_item in index.shared_seeds(ids):
+                    for k, size, in_doc, in_item in index.shared_seeds(ids, min_coverage):
                         item_id, own = index.items[k]
                         found = tiles(in_doc, in_item, size)
                         matched = sum(n for _, _, n in found)

@@ -78,6 +78,25 @@ def cheapest_edits(letters: str) -> tuple[int, str]:
     return min(label for state, label in inserted(dict(best)).items() if state in (0, 3))
 
 
+def tiling(doc: list[str], item: list[str], least: int) -> list[int]:
+    """Lengths of the tiles of two word lists: the longest common run that overlaps no earlier one, again and again."""
+    doc, item, found = list(doc), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] is not None and doc[i + n] == item[j + n]:
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = -best[0], *best[1:]
+        if n < max(1, least):
+            return found
+        found.append(n)
+        doc[i:i + n] = [None] * n
+        item[j:j + n] = [None] * n
+
+
 def conversation_report(rows: list[tuple], conversations: set) -> Counter:
     """The repair report of (conv_id, turn, role, text) rows without null roles or texts."""
     found: Counter = Counter()

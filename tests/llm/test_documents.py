@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paperflow.llm import decontamination, exact_dedup, licenses, packing, repeated_text, secret_scan, simhash, toxicity
+from tests.llm import plain
 from tests.oracle import assert_same, duck
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -209,6 +210,23 @@ def test_contamination_of_reordered_passages(spark):
     assert decontamination.contaminated(table(spark, texts), items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("coverage", [0.3, 0.8, 1.0])
+def test_contamination_matches_plain_tiling(spark, coverage):
+    # Few different words, so that seeds repeat within texts and are shared by many items.
+    rng = random.Random(5)
+    items = [(k, " ".join(rng.choices("abc", k=rng.choice([1, 2, 3, 6, 12])))) for k in range(40)] + [(40, ""), (None, "a b a c"), (7, "a b a c")]
+    texts = [" ".join(rng.choices("abcz", [5, 5, 5, 1], k=rng.randint(0, 40))) for _ in range(30)] + [None, "a " * 60]
+    want = Counter()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in items:
+            words = item.split()
+            found = plain.tiling((text or "").split(), words, min(3, len(words)))
+            if words and sum(found) >= coverage * len(words):
+                want[doc_id, item_id, sum(found), len(found)] += 1
+    rows = decontamination.contaminated(table(spark, texts), spark.createDataFrame(items, "item_id long, text string"), coverage, 3)
+    assert Counter((r.doc_id, r.item_id, r.matched_words, r.tiles) for r in rows.collect()) == want
+
+
 def test_blocks_of_a_large_benchmark_find_the_same(spark, monkeypatch, sf001):
     want = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(spark, sf001).collect()}
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 4000)
