@@ -299,30 +299,36 @@ def run_live_feed(pages: DataFrame, taxonomy: Taxonomy, stop_words: StopWords, o
                   trigger: dict | None = None) -> DataFrame:
     """The whole live flow in one job: pages to messages to windowed metrics.
 
-    ``pages`` is a stream of landed feed pages.  Rejected pages go to ``out/rejects`` and messages to
-    ``out/topic``, stamped with the fetch of their page.  The metrics read the messages from there.
+    ``pages`` is a stream of landed feed pages.  Each is parsed once and published to ``out/published``: a
+    message for every entry, stamped with the fetch of its page, or a row without a message for a page that was rejected
+    (see ``rejected_pages``).  The metrics read the messages from there.
     The file sink shows a micro-batch as a whole or not at all, so no message of a page comes late.
     """
     spark = pages.sparkSession
     parsed = feeds.parse_pages(pages.where(F.col("feed") == "live"))
-    place = ["page_id", "position", "fetched_at"]
-    papers = enrich(feeds.as_entries(feeds.expand(parsed, ["fetched_at"])), taxonomy, stop_words, place)
+    place = ["page_id", "position", "fetched_at", "reason"]
+    papers = enrich(feeds.as_entries(feeds.expand(parsed, ["fetched_at"], rejects=True)), taxonomy, stop_words, place)
     # An offset that tells the entries of all pages apart: the page, then the place in it.
     offset = F.shiftleft("page_id", 24) + F.col("position")
-    topic = to_messages(papers, place).select(
-        F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(msg.LIVE_TOPIC).alias("topic"),
-        F.lit(0).alias("partition"), offset.alias("offset"), F.col("fetched_at").alias("timestamp"), F.lit(0).alias("timestampType"))
-    publishing = [jobs.start_to_files(feeds.rejected(parsed), f"{out}/rejects", f"{out}/checkpoints/rejects", trigger=trigger),
-                  jobs.start_to_files(topic, f"{out}/topic", f"{out}/checkpoints/topic", trigger=trigger)]
+    message = {"key": F.col("key").cast("binary"), "value": F.col("value").cast("binary"), "topic": F.lit(msg.LIVE_TOPIC),
+               "partition": F.lit(0), "offset": offset, "timestamp": F.col("fetched_at"), "timestampType": F.lit(0)}
+    published = to_messages(papers, place).select(
+        *[F.when(F.col("reason").isNull(), column).alias(name) for name, column in message.items()], "page_id", "reason")
+    publishing = jobs.start_to_files(published, f"{out}/published", f"{out}/checkpoints/published", trigger=trigger)
     # A job that ends with its input has to publish all of it first.  One that runs on starts everything at
-    # once: the file sink has made the topic's folder by now, so windows appear while pages keep arriving.
+    # once: the file sink has made the folder by now, so windows appear while pages keep arriving.
     if (trigger or jobs.UNTIL_USED_UP) == jobs.UNTIL_USED_UP:
-        jobs.await_all(publishing)
-    published = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{out}/topic")
-    jobs.await_all([*publishing, *start_live_metrics(published, out, trigger)])
+        jobs.await_all([publishing])
+    messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{out}/published")
+    jobs.await_all([publishing, *start_live_metrics(messages, out, trigger)])
     return read_metrics(spark, out)
 
 
+def rejected_pages(spark: SparkSession, out: str) -> DataFrame:
+    """(page_id, reason) of the pages that ``run_live_feed`` could not read."""
+    return spark.read.parquet(f"{out}/published").where(F.col("reason").isNotNull()).select("page_id", "reason")
+
+
 def live_feed_to_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics per window and subject of all landed live pages, published and consumed again."""
     return run_live_feed(tables.stream_table(spark, folder, "feed_pages", FEED_PAGE_SCHEMA), load_taxonomy(spark, folder),

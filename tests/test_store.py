@@ -127,11 +127,22 @@ def test_store_job_runs_until_stopped(spark, odd):
 def test_live_flow_runs_until_stopped(spark, sf001):
     out = tempfile.mkdtemp(prefix="live-", dir="/tmp")
     pages = tables.stream_table(spark, sf001, "feed_pages", FEED_PAGE_SCHEMA)
-    got = run_until_read(spark, 4, streams.run_live_feed, pages, load_taxonomy(spark, sf001), load_stop_words(spark, sf001), out)
+    got = run_until_read(spark, 3, streams.run_live_feed, pages, load_taxonomy(spark, sf001), load_stop_words(spark, sf001), out)
     want = streams.live_feed_to_metrics(spark, sf001)
     assert spark_rows(got, got.columns) == spark_rows(want, got.columns) and got.count() > 0
 
 
+def test_live_flow_keeps_rejected_pages_apart(spark, sf01):
+    out = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    pages = tables.stream_table(spark, sf01, "feed_pages", FEED_PAGE_SCHEMA)
+    streams.run_live_feed(pages, load_taxonomy(spark, sf01), load_stop_words(spark, sf01), out)
+    parsed = feed_plans.parsed_pages(spark, sf01, "live")
+    rejected = spark_rows(feeds.rejected(parsed), ["page_id", "reason"])
+    assert rejected and spark_rows(streams.rejected_pages(spark, out), ["page_id", "reason"]) == rejected
+    published = spark.read.parquet(f"{out}/published").where("reason IS NULL")
+    assert published.where("value IS NULL").isEmpty() and published.count() == feeds.expand(parsed).count()
+
+
 def test_windows_appear_while_pages_arrive(spark, sf001):
     landing, out = tempfile.mkdtemp(prefix="pages-", dir="/tmp"), tempfile.mkdtemp(prefix="live-", dir="/tmp")
     pages = tables.feed_pages(spark, sf001).withColumn("half", F.ntile(2).over(Window.orderBy("fetched_at")))
@@ -146,10 +157,10 @@ def test_windows_appear_while_pages_arrive(spark, sf001):
                                      or spark.read.schema("count long").parquet(f"{out}/counts").isEmpty()):
             assert time.time() < deadline
             time.sleep(1)
-        assert len(spark.streams.active) == 4
+        assert len(spark.streams.active) == 3
         part[1].write.parquet(f"{landing}/feed_pages-2.parquet")
         active = spark.streams.active
-        for query in [*active, *active]:  # the metrics read what the first two publish
+        for query in [*active, *active]:  # the metrics read what the first publishes
             query.processAllAvailable()
         for query in active:
             query.stop()
