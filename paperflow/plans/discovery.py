@@ -92,13 +92,19 @@ def classifier_split(df: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFram
 def train_classifier(labelled: DataFrame, kind: str = "multinomial") -> PipelineModel:
     """Naive Bayes over hashed TF-IDF of title and abstract words.  Kind ``complement`` judges a subject by the
     papers of all others, which suits subjects with few papers."""
+    hashing = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
     stages = [
         StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType=kind, smoothing=1.0),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    # The fit makes several passes; they read hashed word counts, which are much smaller than texts and words.
+    counts = hashing.transform(labelled).select(LABEL, "tf").persist()
+    try:
+        indexer, *rest = Pipeline(stages=stages).fit(counts).stages
+    finally:
+        counts.unpersist()
+    return PipelineModel([indexer, hashing, *rest])
 
 
 def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,12 +118,7 @@ def main_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     e = _labelled_entries(spark, folder).withColumn("words", _words("text"))
     known = e.where(F.col(LABEL) != "Other")
     train, held = classifier_split(known)
-    # The fit makes several passes (label index, IDF, model); they read persisted rows.
-    train = train.persist()
-    try:
-        model = train_classifier(train)
-    finally:
-        train.unpersist()
+    model = train_classifier(train)
     indexer = model.stages[0]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     # Held-out papers with a label that no training paper has count as wrong.
