@@ -19,7 +19,7 @@ from paperflow.operators.enrich import with_categories, with_main_label
 from paperflow.operators.graph import components
 from paperflow.operators.identities import identities
 from paperflow.operators.related import related
-from paperflow.operators.similarity import near_duplicates
+from paperflow.operators.similarity import near_duplicate_sets
 from paperflow.plans.common import load_entries, load_stop_words, load_taxonomy
 from paperflow.session import ensure_reliable_checkpoints
 from paperflow.sources import tables
@@ -34,12 +34,8 @@ TOPIC_SCHEMA = "topic int, terms array<string>, weights array<double>, papers bi
 def near_duplicate_abstracts(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of papers (versions merged) whose abstract token sets are nearly the same."""
     e = tables.spread(load_entries(spark, folder, ["id", "summary"]))
-    # Distinct (paper, token) rows: one shuffle whose output both the set digests and
-    # the min-hashes read, so abstracts are tokenised once.
-    members = (e.select(fields.base_id(fields.paper_key("id")).alias("item"),
-                        F.explode(F.array_distinct(F.transform(text.tokens("summary"), F.lower))).alias("token"))
-               .distinct())
-    pairs = near_duplicates(members, "item", "token", threshold=threshold)
+    texts = e.select(fields.base_id(fields.paper_key("id")).alias("item"), text.tokens(F.lower("summary")).alias("tokens"))
+    pairs = near_duplicate_sets(texts, threshold)
     return pairs.select(F.col("a").alias("base_a"), F.col("b").alias("base_b"), "similarity")
 
 
