@@ -31,6 +31,8 @@ from paperflow.functions.text import jaccard
 from paperflow.session import ensure_reliable_checkpoints, run_folder
 
 PRIME = 4_294_967_311  # smallest prime above 2^32
+# Sets that are hashed together; so few fit into a processor's cache.
+SETS_AT_ONCE = 100
 
 
 def minhash_signatures(sets: DataFrame, tokens: str, n_hashes: int) -> DataFrame:
@@ -43,11 +45,18 @@ def minhash_signatures(sets: DataFrame, tokens: str, n_hashes: int) -> DataFrame
                 continue
             lists = batch.column(batch.num_columns - 1)
             hashes = lists.flatten().to_numpy().view(np.uint64)
-            starts = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())[:-1]]
-            low, high = hashes & np.uint64(0xFFFFFFFF), hashes >> np.uint64(32)
-            sig = np.stack([np.minimum.reduceat((low + np.uint64(i) * high) % np.uint64(PRIME), starts) for i in range(n_hashes)], axis=1)
-            ends = pa.array(np.arange(len(sig) + 1, dtype=np.int32) * np.int32(n_hashes))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(ends, sig.astype(np.int64).ravel())],
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)
+            sig = np.empty((len(ends), n_hashes), np.int64)
+            for k in range(0, len(ends), SETS_AT_ONCE):
+                first = ends[k - 1] if k else 0
+                some = hashes[first:ends[min(k + SETS_AT_ONCE, len(ends)) - 1]]
+                starts = np.r_[first, ends[k:k + SETS_AT_ONCE][:-1]] - first
+                low, high = some & np.uint64(0xFFFFFFFF), some >> np.uint64(32)
+                for i in range(n_hashes):
+                    mixed = low + np.uint64(i) * high
+                    sig[k:k + SETS_AT_ONCE, i] = np.minimum.reduceat(mixed - mixed // np.uint64(PRIME) * np.uint64(PRIME), starts)
+            offsets = pa.array(np.arange(len(sig) + 1, dtype=np.int32) * np.int32(n_hashes))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(offsets, sig.ravel())],
                                              names=[*(f.name for f in kept), "sig"])
 
     hashed = sets.select(*(f.name for f in kept), F.transform(tokens, lambda t: F.xxhash64(t)).alias("hashes"))
@@ -78,22 +87,23 @@ def candidate_pairs(signatures: DataFrame, bands: int, rows: int, threshold: flo
 
 
 def _sets(texts: DataFrame) -> DataFrame:
-    """(item, s, digest): the sorted set of all tokens of an item."""
-    return (texts.groupBy("item").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("s"))
+    """(item, s, digest): the sorted set of an item's tokens."""
+    # Comes out of a generator, so that a filter on the set does not split the text once more.
+    return (texts.select("item", F.explode(F.array(F.sort_array(F.array_distinct("tokens")))).alias("s"))
             .withColumn("digest", F.sha2(F.concat_ws("\u0001", "s"), 256)))
 
 
 def near_duplicates(members: DataFrame, item: str = "item", token: str = "token",
                     threshold: float = 0.9, bands: int = 16, rows: int = 8, min_size: int = 10) -> DataFrame:
     """``near_duplicate_sets`` of (item, token) rows; repeats are harmless."""
-    texts = members.select(F.col(item).alias("item"), F.array_compact(F.array(token)).alias("tokens"))
+    texts = members.groupBy(F.col(item).alias("item")).agg(F.collect_set(token).alias("tokens"))
     return near_duplicate_sets(texts, threshold, bands, rows, min_size)
 
 
 def near_duplicate_sets(texts: DataFrame, threshold: float = 0.9, bands: int = 16, rows: int = 8, min_size: int = 10) -> DataFrame:
     """Pairs (a, b, similarity), a < b, of items whose token sets have Jaccard >= ``threshold``.
 
-    ``texts`` holds (item, tokens) rows; an item's set is made of all its rows.  Sets with fewer than
+    ``texts`` holds one row (item, tokens) for each item; repeated tokens count once.  Sets with fewer than
     ``min_size`` distinct tokens are left out.
 
     Items with identical sets are grouped first (by a digest of the sorted set): their

@@ -34,7 +34,8 @@ TOPIC_SCHEMA = "topic int, terms array<string>, weights array<double>, papers bi
 def near_duplicate_abstracts(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of papers (versions merged) whose abstract token sets are nearly the same."""
     e = tables.spread(load_entries(spark, folder, ["id", "summary"]))
-    texts = e.select(fields.base_id(fields.paper_key("id")).alias("item"), text.tokens(F.lower("summary")).alias("tokens"))
+    abstracts = e.groupBy(fields.base_id(fields.paper_key("id")).alias("item")).agg(F.array_join(F.collect_list("summary"), " ").alias("all"))
+    texts = abstracts.select("item", text.tokens(F.lower("all")).alias("tokens"))
     pairs = near_duplicate_sets(texts, threshold)
     return pairs.select(F.col("a").alias("base_a"), F.col("b").alias("base_b"), "similarity")
 
