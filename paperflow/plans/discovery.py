@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from paperflow.functions import fields, text
-from paperflow.operators.enrich import with_categories, with_main_label
+from paperflow.operators.enrich import StopWords, with_categories, with_main_label
 from paperflow.operators.graph import components
 from paperflow.operators.identities import identities
 from paperflow.operators.related import related
@@ -171,6 +171,19 @@ def related_papers(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "_id")
 
 
+def _without_stop_words(abstracts: DataFrame, stops: StopWords) -> DataFrame:
+    """The ``words`` of every distinct (key, summary), repeats included; abstracts of stop words only are left out."""
+    if stops.inlined:
+        left_out = [r["word"] for r in stops.table.where("word IS NOT NULL").collect()]
+        kept = F.filter(_words("summary"), lambda w: ~w.isin(left_out)) if left_out else _words("summary")
+        # Comes out of a generator, so that the filter does not split the text once more.
+        return abstracts.select(F.explode(F.array(kept)).alias("words")).where(F.size("words") > 0)
+    rows = abstracts.select("key", F.sha2("summary", 256).alias("digest"), F.explode(_words("summary")).alias("word"))
+    # A document's list is no longer than its abstract.
+    return (rows.join(stops.table, "word", "left_anti").groupBy("key", "digest")
+            .agg(F.collect_list("word").alias("words")).select("words"))
+
+
 def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms: int = 10) -> DataFrame:
     """Unlabelled topics of the abstracts: top words of each topic and its papers.
 
@@ -180,11 +193,7 @@ def abstract_topic_clusters(spark: SparkSession, folder: str, k: int = 8, terms:
     """
     stops = load_stop_words(spark, folder)
     e = tables.spread(load_entries(spark, folder, ["id", "summary"]))
-    rows = e.select(fields.paper_key("id").alias("key"), "summary").distinct().select(
-        "key", F.sha2("summary", 256).alias("digest"), F.explode(_words("summary")).alias("word"))
-    kept = rows.join(stops.table, "word", "left_anti")
-    # A document's list is no longer than its abstract.
-    docs = kept.groupBy("key", "digest").agg(F.collect_list("word").alias("words")).select("words")
+    docs = _without_stop_words(e.select(fields.paper_key("id").alias("key"), "summary").distinct(), stops)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=TOPIC_FEATURES)
     vectors = hashing.transform(docs).persist()
     try:
